@@ -25,6 +25,26 @@ def round_half_up(c, places: int) -> Column:
     return F.round(col(c), places)
 
 
+# Rounded means and totals are accumulated as decimals so the reported
+# figure does not depend on the order in which partitions are combined.
+EXACT_TYPE = "decimal(38,10)"
+
+
+def exact_sum(c) -> Column:
+    """Order-independent sum of a double column."""
+    return F.sum(col(c).cast(EXACT_TYPE))
+
+
+def exact_avg(c) -> Column:
+    """Order-independent mean of a double column (non-null values)."""
+    return F.avg(col(c).cast(EXACT_TYPE))
+
+
+def rounded_avg(c, places: int) -> Column:
+    """Mean of a double column rounded half up, as a double."""
+    return F.round(exact_avg(c), places).cast("double")
+
+
 def lift_pct(actual, expected) -> Column:
     """(actual - expected) / expected * 100, null unless expected > 0."""
     a, e = col(actual), col(expected)

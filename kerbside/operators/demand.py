@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import day_type, lift_pct, time_of_day, weather_lift_band
 from kerbside.operators.clean import main_station_weather
-from kerbside.operators.joins import bounded_broadcast
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
 ZONE_ATTRS = ("pickup_borough", "pickup_zone")
@@ -106,7 +105,7 @@ def weather_demand_impact(hourly: DataFrame, weather: DataFrame, baseline: DataF
     weather table, from which the main station is used.  The baseline join
     is on the slot and zone id, so an id listed twice matches each listing.
     """
-    days = bounded_broadcast(main_station_weather(weather).select(
+    days = (main_station_weather(weather).select(
         F.col("weather_date").alias("pickup_date"), "weather_condition",
         "precipitation_inches", "snowfall_inches", "temp_avg_f"))
     joined = (hourly

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside import config
 from kerbside.functions.columns import round_half_up as r
+from kerbside.functions.columns import rounded_avg as ravg
 from kerbside.operators.clean import trip_quality
 
 
@@ -92,9 +93,9 @@ def weather_profile(weather: DataFrame) -> DataFrame:
     """Per weather condition: days, mean rain and snow (inches), mean temperature (F)."""
     return (weather.groupBy("weather_condition").agg(
         F.count(F.lit(1)).alias("day_count"),
-        r(F.avg("precipitation_inches"), 3).alias("avg_precipitation_inches"),
-        r(F.avg("snowfall_inches"), 3).alias("avg_snowfall_inches"),
-        r(F.avg("temp_avg_f"), 1).alias("avg_temp_f"))
+        ravg("precipitation_inches", 3).alias("avg_precipitation_inches"),
+        ravg("snowfall_inches", 3).alias("avg_snowfall_inches"),
+        ravg("temp_avg_f", 1).alias("avg_temp_f"))
         .orderBy(F.col("day_count").desc(), F.col("weather_condition").asc_nulls_last()))
 
 
@@ -128,7 +129,7 @@ def baseline_by_borough(baseline: DataFrame) -> DataFrame:
     """Per pickup borough: baseline slots, mean slot demand and largest p90."""
     return (baseline.groupBy("pickup_borough").agg(
         F.count(F.lit(1)).alias("baseline_rows"),
-        r(F.avg("avg_trip_count"), 2).alias("avg_hourly_trip_count"),
+        ravg("avg_trip_count", 2).alias("avg_hourly_trip_count"),
         F.max("p90_trip_count").alias("max_p90_trip_count"))
         .orderBy(F.col("avg_hourly_trip_count").desc(), F.col("pickup_borough").asc_nulls_last()))
 
@@ -151,7 +152,7 @@ def peak_slots(baseline: DataFrame, borough: str = "Manhattan", k: int = 20) ->
 def baseline_by_daypart(baseline: DataFrame) -> DataFrame:
     """Mean slot demand per time of day and day type."""
     return (baseline.groupBy("time_of_day", "day_type")
-            .agg(r(F.avg("avg_trip_count"), 2).alias("avg_trip_count"))
+            .agg(ravg("avg_trip_count", 2).alias("avg_trip_count"))
             .orderBy("time_of_day", "day_type"))
 
 
@@ -159,11 +160,11 @@ def impact_by_condition(impact: DataFrame) -> DataFrame:
     """Weather impact per condition across all boroughs."""
     return (impact.groupBy("weather_condition").agg(
         F.count(F.lit(1)).alias("zone_hour_rows"),
-        r(F.avg("trip_count"), 2).alias("avg_observed_trip_count"),
-        r(F.avg("baseline_avg_trip_count"), 2).alias("avg_baseline_trip_count"),
-        r(F.avg("demand_lift_pct"), 2).alias("avg_demand_lift_pct"),
-        r(F.avg("avg_trip_duration_minutes"), 2).alias("avg_trip_duration_minutes"),
-        r(F.avg("avg_speed_mph"), 2).alias("avg_speed_mph"))
+        ravg("trip_count", 2).alias("avg_observed_trip_count"),
+        ravg("baseline_avg_trip_count", 2).alias("avg_baseline_trip_count"),
+        ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"),
+        ravg("avg_trip_duration_minutes", 2).alias("avg_trip_duration_minutes"),
+        ravg("avg_speed_mph", 2).alias("avg_speed_mph"))
         .orderBy(F.col("zone_hour_rows").desc(), F.col("weather_condition").asc_nulls_last()))
 
 
@@ -171,10 +172,10 @@ def trend_by_phase(trend: DataFrame) -> DataFrame:
     """Per venue and game phase: rows, mean pickups, baseline and both lifts."""
     return (trend.groupBy("venue_name", "event_phase").agg(
         F.count(F.lit(1)).alias("rows"),
-        r(F.avg("pickup_trip_count"), 2).alias("avg_pickup_trips"),
-        r(F.avg("baseline_avg_trip_count"), 2).alias("avg_baseline_trips"),
-        r(F.avg("demand_lift_pct"), 2).alias("avg_demand_lift_pct"),
-        r(F.avg("event_day_lift_vs_avg_hour_pct"), 2).alias("avg_event_day_lift_pct"))
+        ravg("pickup_trip_count", 2).alias("avg_pickup_trips"),
+        ravg("baseline_avg_trip_count", 2).alias("avg_baseline_trips"),
+        ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"),
+        ravg("event_day_lift_vs_avg_hour_pct", 2).alias("avg_event_day_lift_pct"))
         .orderBy("venue_name", "event_phase"))
 
 
@@ -182,8 +183,8 @@ def trend_curve(trend: DataFrame) -> DataFrame:
     """Mean demand curve per league, team and venue by hour relative to the start."""
     keys = ("league", "team_name", "venue_name", "relative_hour_from_start", "event_phase")
     return (trend.groupBy(*keys).agg(
-        r(F.avg("pickup_trip_count"), 2).alias("avg_pickup_trips"),
-        r(F.avg("demand_lift_pct"), 2).alias("avg_demand_lift_pct"))
+        ravg("pickup_trip_count", 2).alias("avg_pickup_trips"),
+        ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"))
         .orderBy("venue_name", "relative_hour_from_start", "league", "team_name", "event_phase"))
 
 

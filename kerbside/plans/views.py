@@ -10,11 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.columns import exact_avg, exact_sum, rounded_avg
 from kerbside.functions.columns import round_half_up as r
 
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 
 
+dsum = exact_sum
+davg = exact_avg
+ravg = rounded_avg
+
+
+def rd(c, places: int):
+    """Half-up rounding of an exact (decimal) value, returned as a double."""
+    return F.round(c if not isinstance(c, str) else F.col(c), places).cast("double")
+
+
 def _year_month(date_col="pickup_date"):
     return F.date_format(F.col(date_col), "yyyy-MM")
 
@@ -24,10 +35,10 @@ def executive_kpis(trips: DataFrame) -> DataFrame:
     return trips.agg(
         F.count(F.lit(1)).alias("total_trips"),
         F.countDistinct("pickup_date").alias("active_days"),
-        r(F.sum("total_amount"), 2).alias("total_revenue"),
-        r(F.avg("total_amount"), 2).alias("avg_trip_amount"),
-        r(F.avg("trip_duration_minutes"), 2).alias("avg_trip_duration_minutes"),
-        r(F.avg("trip_distance_miles"), 2).alias("avg_trip_distance_miles"),
+        rd(dsum("total_amount"), 2).alias("total_revenue"),
+        rd(davg("total_amount"), 2).alias("avg_trip_amount"),
+        rd(davg("trip_duration_minutes"), 2).alias("avg_trip_duration_minutes"),
+        rd(davg("trip_distance_miles"), 2).alias("avg_trip_distance_miles"),
     ).select(F.lit("Historical sample").alias("metric_scope"), "*")
 
 
@@ -35,31 +46,31 @@ def exec_daily_borough_metrics(trips: DataFrame) -> DataFrame:
     """Daily totals and per-trip means by pickup borough."""
     g = trips.groupBy("pickup_date", "pickup_borough").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.sum("total_amount").alias("_rev"),
-        F.sum("trip_distance_miles").alias("_dist"),
-        F.sum("trip_duration_minutes").alias("_dur"))
+        dsum("total_amount").alias("_rev"),
+        dsum("trip_distance_miles").alias("_dist"),
+        dsum("trip_duration_minutes").alias("_dur"))
     n = F.col("trip_count")
     return g.select(
         "pickup_date", _year_month().alias("year_month"),
         F.year("pickup_date").alias("pickup_year"), F.month("pickup_date").alias("pickup_month"),
         "pickup_borough", "trip_count",
-        r("_rev", 2).alias("total_revenue"), r("_dist", 2).alias("total_distance_miles"),
-        r("_dur", 2).alias("total_duration_minutes"),
-        r(F.col("_rev") / n, 2).alias("avg_trip_amount"),
-        r(F.col("_dist") / n, 2).alias("avg_trip_distance_miles"),
-        r(F.col("_dur") / n, 2).alias("avg_trip_duration_minutes"))
+        rd("_rev", 2).alias("total_revenue"), rd("_dist", 2).alias("total_distance_miles"),
+        rd("_dur", 2).alias("total_duration_minutes"),
+        rd(F.col("_rev") / n, 2).alias("avg_trip_amount"),
+        rd(F.col("_dist") / n, 2).alias("avg_trip_distance_miles"),
+        rd(F.col("_dur") / n, 2).alias("avg_trip_duration_minutes"))
 
 
 def top_demand_zones(trips: DataFrame) -> DataFrame:
     """Per month and pickup zone: mean and p90 hourly count and mean trip amount."""
     zone = ("pickup_borough", "pickup_zone", "pickup_location_id")
     hourly = (trips.groupBy("pickup_date", "pickup_hour", *zone)
-              .agg(F.count(F.lit(1)).alias("_n"), r(F.avg("total_amount"), 2).alias("_amt"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.round(davg("total_amount"), 2).alias("_amt"))
               .withColumn("year_month", _year_month()))
     return hourly.groupBy("year_month", *zone).agg(
-        r(F.avg("_n"), 2).alias("avg_hourly_demand"),
+        ravg("_n", 2).alias("avg_hourly_demand"),
         F.percentile_approx("_n", 0.9, 10000).alias("p90_hourly_demand"),
-        r(F.avg("_amt"), 2).alias("avg_trip_amount"),
+        rd(F.avg("_amt"), 2).alias("avg_trip_amount"),
     ).select("year_month", "pickup_borough", "pickup_zone", "pickup_location_id",
              "avg_hourly_demand", "p90_hourly_demand", "avg_trip_amount")
 
@@ -75,14 +86,14 @@ def _dow_demand(trips: DataFrame, keys) -> DataFrame:
     g = trips.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total_trip_count"),
         F.countDistinct("pickup_date").alias("observed_days"),
-        F.sum("total_amount").alias("_rev"),
-        F.avg("total_amount").alias("_amt"))
+        dsum("total_amount").alias("_rev"),
+        davg("total_amount").alias("_amt"))
     days = F.col("observed_days")
     return g.select(
         *keys, *_dow_columns(), "total_trip_count", "observed_days",
         r(F.try_divide(F.col("total_trip_count"), days), 2).alias("avg_daily_trip_count"),
-        r(F.try_divide(F.col("_rev"), days), 2).alias("avg_daily_revenue"),
-        r("_amt", 2).alias("avg_trip_amount"))
+        rd(F.try_divide(F.col("_rev"), days), 2).alias("avg_daily_revenue"),
+        rd("_amt", 2).alias("avg_trip_amount"))
 
 
 def dow_borough_demand(trips: DataFrame) -> DataFrame:
@@ -99,11 +110,11 @@ def dow_borough_demand_all_time(trips: DataFrame) -> DataFrame:
 def _impact_measures():
     return (
         F.count(F.lit(1)).alias("zone_hour_rows"),
-        r(F.avg("trip_count"), 2).alias("avg_observed_trip_count"),
-        r(F.avg("baseline_avg_trip_count"), 2).alias("avg_baseline_trip_count"),
-        r(F.avg("demand_lift_pct"), 2).alias("avg_demand_lift_pct"),
-        r(F.avg("avg_trip_duration_minutes"), 2).alias("avg_trip_duration_minutes"),
-        r(F.avg("avg_speed_mph"), 2).alias("avg_speed_mph"),
+        ravg("trip_count", 2).alias("avg_observed_trip_count"),
+        ravg("baseline_avg_trip_count", 2).alias("avg_baseline_trip_count"),
+        ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"),
+        ravg("avg_trip_duration_minutes", 2).alias("avg_trip_duration_minutes"),
+        ravg("avg_speed_mph", 2).alias("avg_speed_mph"),
     )
 
 
@@ -124,9 +135,9 @@ def weather_sensitive_zones(impact: DataFrame, min_baseline: float = 20.0) -> Da
     return (impact.filter(F.col("baseline_avg_trip_count") >= min_baseline)
             .groupBy("weather_condition", "pickup_borough", "pickup_zone").agg(
                 F.count(F.lit(1)).alias("observed_zone_hours"),
-                r(F.avg("demand_lift_pct"), 2).alias("avg_demand_lift_pct"),
-                r(F.avg("trip_count"), 2).alias("avg_observed_trip_count"),
-                r(F.avg("baseline_avg_trip_count"), 2).alias("avg_baseline_trip_count")))
+                ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"),
+                ravg("trip_count", 2).alias("avg_observed_trip_count"),
+                ravg("baseline_avg_trip_count", 2).alias("avg_baseline_trip_count")))
 
 
 def event_demand_trend_view(trend: DataFrame) -> DataFrame:
@@ -248,10 +259,10 @@ def dim_borough(trips: DataFrame) -> DataFrame:
 def top_demand_zones_all_time(baseline: DataFrame) -> DataFrame:
     """Per borough and zone across all slots (ids sharing a name merge)."""
     return baseline.groupBy("pickup_borough", "pickup_zone").agg(
-        r(F.avg("avg_trip_count"), 2).alias("avg_hourly_demand"),
+        ravg("avg_trip_count", 2).alias("avg_hourly_demand"),
         F.max("p90_trip_count").alias("p90_hourly_demand"),
-        r(F.avg("avg_total_amount"), 2).alias("avg_total_amount"),
-        r(F.avg("avg_trip_duration_minutes"), 2).alias("avg_trip_duration_minutes"))
+        ravg("avg_total_amount", 2).alias("avg_total_amount"),
+        ravg("avg_trip_duration_minutes", 2).alias("avg_trip_duration_minutes"))
 
 
 def publish_views(spark, tables: dict) -> list:
