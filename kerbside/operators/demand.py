@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.columns import day_type, lift_pct, time_of_day, weather_lift_band
+from kerbside.functions.columns import day_type, exact_avg, lift_pct, time_of_day, weather_lift_band
 from kerbside.operators.clean import main_station_weather
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
@@ -58,6 +58,9 @@ def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
 
     Hours without trips are not zero-filled, every year is pooled and the
     day being scored is included.  Median and p90 are observed counts.
+    The means of hourly means are accumulated as decimals: the baseline is
+    small (bounded by zones and slots), and exact sums make its figures
+    independent of how hourly rows were partitioned.
     """
     hourly = _hourly(trips_clean, FULL_ZONE_ATTRS)
     acc = PERCENTILE_ACCURACY
@@ -68,12 +71,13 @@ def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
         F.percentile_approx("trip_count", 0.9, acc).alias("p90_trip_count"),
         F.min("trip_count").alias("min_trip_count"),
         F.max("trip_count").alias("max_trip_count"),
-        F.avg("avg_fare_amount").alias("avg_fare_amount"),
-        F.avg("avg_total_amount").alias("avg_total_amount"),
-        F.avg("avg_trip_distance_miles").alias("avg_trip_distance_miles"),
-        F.avg("avg_trip_duration_minutes").alias("avg_trip_duration_minutes"),
-        F.avg("avg_speed_mph").alias("avg_speed_mph"),
-        F.avg("total_revenue_amount").alias("avg_total_revenue_amount"),
+        *[exact_avg(c).cast("double").alias(out) for c, out in (
+            ("avg_fare_amount", "avg_fare_amount"),
+            ("avg_total_amount", "avg_total_amount"),
+            ("avg_trip_distance_miles", "avg_trip_distance_miles"),
+            ("avg_trip_duration_minutes", "avg_trip_duration_minutes"),
+            ("avg_speed_mph", "avg_speed_mph"),
+            ("total_revenue_amount", "avg_total_revenue_amount"))],
     )
     return (base
             .withColumn("day_type", day_type("pickup_day_of_week"))

@@ -167,10 +167,12 @@ SELECT pickup_month, pickup_day_of_week, pickup_hour, pickup_location_id, pickup
        {pct('trip_count', 0.5)} AS median_trip_count,
        {pct('trip_count', 0.9)} AS p90_trip_count,
        min(trip_count) AS min_trip_count, max(trip_count) AS max_trip_count,
-       avg(avg_fare_amount) AS avg_fare_amount, avg(avg_total_amount) AS avg_total_amount,
-       avg(avg_trip_distance_miles) AS avg_trip_distance_miles,
-       avg(avg_trip_duration_minutes) AS avg_trip_duration_minutes, avg(avg_speed_mph) AS avg_speed_mph,
-       avg(total_revenue_amount) AS avg_total_revenue_amount,
+       CAST(avg({dec('avg_fare_amount')}) AS DOUBLE) AS avg_fare_amount,
+       CAST(avg({dec('avg_total_amount')}) AS DOUBLE) AS avg_total_amount,
+       CAST(avg({dec('avg_trip_distance_miles')}) AS DOUBLE) AS avg_trip_distance_miles,
+       CAST(avg({dec('avg_trip_duration_minutes')}) AS DOUBLE) AS avg_trip_duration_minutes,
+       CAST(avg({dec('avg_speed_mph')}) AS DOUBLE) AS avg_speed_mph,
+       CAST(avg({dec('total_revenue_amount')}) AS DOUBLE) AS avg_total_revenue_amount,
        CASE WHEN pickup_day_of_week IN (1, 7) THEN 'Weekend' ELSE 'Weekday' END AS day_type,
        CASE WHEN pickup_hour BETWEEN 5 AND 10 THEN 'Morning' WHEN pickup_hour BETWEEN 11 AND 15 THEN 'Midday'
             WHEN pickup_hour BETWEEN 16 AND 20 THEN 'Evening' ELSE 'Late Night' END AS time_of_day
