@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside import config
 from kerbside.operators import clean, demand, games, live
 from kerbside.plans import questions, reports, views
+from kerbside.sources import feeds, landed
 from kerbside.sources.raw import RawTables
 
 
@@ -380,3 +381,31 @@ def knicks_game_day_od_pairs(spark, data_dir):
 
 def zone_demand_percentiles(spark, data_dir):
     return questions.zone_demand_percentiles(Tables(spark, data_dir).hourly)
+
+
+# --- saved feeds ------------------------------------------------------------
+
+def flatten_team_schedule(spark, data_dir):
+    return feeds.flatten_team_schedule(Tables(spark, data_dir).raw.feed_payloads)
+
+
+def flatten_league_schedule(spark, data_dir):
+    return feeds.flatten_league_schedule(Tables(spark, data_dir).raw.feed_payloads)
+
+
+def merge_schedules(spark, data_dir):
+    p = Tables(spark, data_dir).raw.feed_payloads
+    return feeds.merge_schedules(feeds.flatten_team_schedule(p), feeds.flatten_league_schedule(p))
+
+
+def publish_game_schedule(spark, data_dir):
+    """The 25-field schedule records that a publish of the saved feeds would write."""
+    return feeds.schedule_records(spark, merge_schedules(spark, data_dir))
+
+
+def land_weather_pages(spark, data_dir):
+    return feeds.weather_pages(Tables(spark, data_dir).raw.feed_payloads)
+
+
+def records_per_file(spark, data_dir):
+    return landed.records_per_file(Tables(spark, data_dir).raw.ride_requests)
