@@ -64,8 +64,11 @@ def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
     """
     hourly = _hourly(trips_clean, FULL_ZONE_ATTRS)
     acc = PERCENTILE_ACCURACY
+    # Hourly rows are unique per date within a slot (the slot keys and the
+    # zone attributes are all hourly keys), so counting rows counts distinct
+    # dates without the row expansion a distinct aggregate needs.
     base = hourly.groupBy(*SLOT_KEYS, *FULL_ZONE_ATTRS).agg(
-        F.countDistinct("pickup_date").alias("observed_days"),
+        F.count(F.lit(1)).alias("observed_days"),
         F.avg("trip_count").alias("avg_trip_count"),
         F.percentile_approx("trip_count", 0.5, acc).alias("median_trip_count"),
         F.percentile_approx("trip_count", 0.9, acc).alias("p90_trip_count"),

@@ -783,6 +783,13 @@ FROM sports_event_od_flows WHERE team_name = 'New York Knicks' GROUP BY 1, 2, 3,
 ORDER BY total_trips DESC, origin_location_id NULLS LAST, destination_location_id NULLS LAST,
          origin_zone NULLS LAST, destination_zone NULLS LAST LIMIT 10""")
 
+RECORDS_PER_FILE_SQL = """
+SELECT landing_file, regexp_extract(landing_file, '([^/]*)$', 1) AS file_name,
+       CASE WHEN regexp_matches(landing_file, 'dt=([^/]*)') THEN regexp_extract(landing_file, 'dt=([^/]*)', 1) END
+         AS dt,
+       CAST(count(*) AS BIGINT) AS record_count
+FROM ride_requests GROUP BY landing_file"""
+
 ZONE_DEMAND_PERCENTILES_SQL = with_ctes(TRIPS + ["hourly"], f"""
 SELECT pickup_location_id, pickup_borough, pickup_zone, CAST(count(*) AS BIGINT) AS hours,
        {pct('trip_count', 0.5)} AS p50_hourly_trip_count, {pct('trip_count', 0.9)} AS p90_hourly_trip_count,
