@@ -801,3 +801,142 @@ def all_sql() -> dict:
     """Every reference query of this module, keyed by job name."""
     return {name[:-4].lower(): value for name, value in globals().items()
             if name.endswith("_SQL") and isinstance(value, str) and name.isupper()}
+
+
+# --- saved feeds ------------------------------------------------------------
+
+_TEAM_VENUE = ("CASE t_team WHEN 'New York Knicks' THEN 'Madison Square Garden' "
+               "WHEN 'Brooklyn Nets' THEN 'Barclays Center' WHEN 'New York Rangers' THEN 'Madison Square Garden' "
+               "WHEN 'New York Yankees' THEN 'Yankee Stadium' WHEN 'New York Mets' THEN 'Citi Field' END")
+_TEAM_FEED_ID = "CASE t_team WHEN 'New York Yankees' THEN 147 WHEN 'New York Mets' THEN 121 END"
+_ISO = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2})(:\d{2})?(\.\d+)?(Z|[+-]\d{2}:?\d{2})?$"
+
+
+def _utc_wall(text: str) -> str:
+    """UTC wall-clock time of an ISO instant with 'Z' or an offset."""
+    g = [f"regexp_extract({text}, '{_ISO}', {i})" for i in range(1, 6)]
+    digits = f"regexp_replace({g[4]}, '[^0-9]', '', 'g')"
+    offset = (f"CASE WHEN {g[4]} IN ('', 'Z') THEN 0 ELSE "
+              f"(CASE WHEN substr({g[4]}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+              f"(CAST(substr({digits}, 1, 2) AS INTEGER) * 60 + CAST(substr({digits}, 3, 2) AS INTEGER)) END")
+    wall = f"TRY_CAST({g[0]} || ' ' || {g[1]} || CASE WHEN {g[2]} = '' THEN ':00' ELSE {g[2]} END || {g[3]} AS TIMESTAMP)"
+    return f"CASE WHEN {g[0]} <> '' THEN {wall} - to_minutes(CAST({offset} AS BIGINT)) END"
+
+
+def _offset(local: str) -> str:
+    utc = f"timezone('UTC', timezone('America/New_York', {local}))"
+    m = f"CAST(date_diff('minute', {utc}, {local}) AS BIGINT)"
+    return (f"(CASE WHEN {m} < 0 THEN '-' ELSE '+' END || lpad(CAST(abs({m}) // 60 AS VARCHAR), 2, '0') || ':' || "
+            f"lpad(CAST(abs({m}) % 60 AS VARCHAR), 2, '0'))")
+
+
+def _iso_local(local: str) -> str:
+    return f"(strftime({local}, '%Y-%m-%dT%H:%M:%S') || {_offset(local)})"
+
+
+def _finish_games(source: str, minutes: str) -> str:
+    """Shared tail: local times, date window, venue, names and keys (as a SELECT over ``source``)."""
+    local = "timezone('America/New_York', timezone('UTC', _utc))"
+    return f"""
+SELECT lower(league) || '_' || coalesce(nullif(_id, ''), sha256(concat_ws('||', league, t_team, _away,
+         strftime(_local, '%Y-%m-%d %H:%M:%S') || {_offset('_local')}))) AS event_id,
+       league, CAST(season AS INTEGER) AS season, t_team AS team_name, _away AS opponent_name,
+       t_team || ' vs ' || coalesce(_away, 'None') AS event_name,
+       CASE WHEN contains(lower(coalesce(nullif(_venue, ''), t_venue)), lower(t_venue)) THEN t_venue
+            ELSE coalesce(nullif(_venue, ''), t_venue) END AS venue_name,
+       {_iso_local('_local')} AS event_start_ts_local, strftime(_local, '%Y-%m-%d') AS event_date_local,
+       CAST(hour(_local) AS INTEGER) AS event_hour_local,
+       {_iso_local(f'(_local + to_minutes(CAST({minutes} AS BIGINT)))')} AS estimated_event_end_ts_local,
+       arrival
+FROM (SELECT *, {local} AS _local FROM {source} WHERE _utc IS NOT NULL)
+WHERE CAST(_local AS DATE) >= DATE '2020-01-01' AND CAST(_local AS DATE) < DATE '2026-01-01'"""
+
+
+_TEAM_JSON = ('{"events": [{"id": "VARCHAR", "date": "VARCHAR", "competitions": [{"date": "VARCHAR", '
+              '"venue": {"fullName": "VARCHAR"}, "competitors": [{"homeAway": "VARCHAR", '
+              '"team": {"displayName": "VARCHAR"}}]}]}]}')
+_LEAGUE_JSON = ('{"dates": [{"date": "VARCHAR", "games": [{"gamePk": "VARCHAR", "gameDate": "VARCHAR", '
+                '"venue": {"name": "VARCHAR"}, "teams": {"home": {"team": {"id": "VARCHAR", "name": "VARCHAR"}}, '
+                '"away": {"team": {"id": "VARCHAR", "name": "VARCHAR"}}}}]}]}')
+
+BLOCKS["team_items"] = f"""
+SELECT arrival, season, t_team, {_TEAM_VENUE} AS t_venue, league, item, item.competitions[1] AS comp
+FROM (SELECT arrival, season, team AS t_team, upper(feed) AS league,
+             unnest(from_json(payload, '{_TEAM_JSON}').events) AS item
+      FROM feed_payloads
+      WHERE feed IN ('nba', 'nhl') AND team IN ('New York Knicks', 'Brooklyn Nets', 'New York Rangers',
+                                                 'New York Yankees', 'New York Mets'))"""
+
+BLOCKS["team_games"] = f"""
+SELECT arrival, season, t_team, t_venue, league, item.id AS _id,
+       {_utc_wall("coalesce(nullif(item.date, ''), comp.date)")} AS _utc,
+       list_filter(comp.competitors, lambda c: c.homeAway = 'away')[-1].team.displayName AS _away,
+       comp.venue.fullName AS _venue
+FROM team_items
+WHERE comp IS NOT NULL
+  AND list_filter(comp.competitors, lambda c: c.homeAway = 'home')[-1] IS NOT NULL
+  AND list_filter(comp.competitors, lambda c: c.homeAway = 'home')[-1].team.displayName = t_team"""
+
+# Basketball and hockey games are estimated at 2.5 hours (150 minutes).
+BLOCKS["flatten_team_schedule"] = _finish_games("team_games", "150")
+
+BLOCKS["league_games"] = f"""
+SELECT arrival, season, t_team, {_TEAM_VENUE} AS t_venue, 'MLB' AS league, g.gamePk AS _id,
+       {_utc_wall('g.gameDate')} AS _utc, g.teams.away.team.name AS _away, g.venue.name AS _venue
+FROM (SELECT arrival, season, t_team, unnest(d.games) AS g
+      FROM (SELECT arrival, season, team AS t_team, unnest(from_json(payload, '{_LEAGUE_JSON}').dates) AS d
+            FROM feed_payloads WHERE feed = 'mlb' AND team IN ('New York Yankees', 'New York Mets')))
+WHERE g.gameDate IS NOT NULL AND g.gameDate <> ''
+  AND TRY_CAST(g.teams.home.team.id AS BIGINT) = {_TEAM_FEED_ID}"""
+
+BLOCKS["flatten_league_schedule"] = _finish_games("league_games", "180")
+
+BLOCKS["merged_schedule"] = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival DESC) AS rn
+  FROM (SELECT * FROM flatten_team_schedule UNION ALL SELECT * FROM flatten_league_schedule))
+WHERE rn = 1"""
+
+FEEDS = ["team_items", "team_games", "flatten_team_schedule", "league_games", "flatten_league_schedule"]
+
+FLATTEN_TEAM_SCHEDULE_SQL = with_ctes(FEEDS[:3], "SELECT * FROM flatten_team_schedule")
+FLATTEN_LEAGUE_SCHEDULE_SQL = with_ctes(FEEDS[3:], "SELECT * FROM flatten_league_schedule")
+MERGE_SCHEDULES_SQL = with_ctes(FEEDS + ["merged_schedule"], f"""
+SELECT * FROM merged_schedule ORDER BY {_utc_wall('event_start_ts_local')}, event_id""")
+
+_VENUE_ROWS = """(VALUES ('Madison Square Garden', 'Manhattan', 'Midtown / Penn Station / Madison Square Garden', 40.7505, -73.9934),
+        ('Barclays Center', 'Brooklyn', 'Prospect Heights / Atlantic Avenue', 40.6826, -73.9754),
+        ('Yankee Stadium', 'Bronx', 'Yankee Stadium', 40.8296, -73.9262),
+        ('Citi Field', 'Queens', 'Flushing / Willets Point', 40.7571, -73.8458))
+        AS v(v_name, v_borough, v_hint, v_lat, v_lon)"""
+
+PUBLISH_GAME_SCHEDULE_SQL = with_ctes(FEEDS + ["merged_schedule"], f"""
+SELECT m.event_id,
+       CASE WHEN m.league = 'MLB' THEN 'mlb_stats_api' ELSE 'espn_site_api' END AS event_source,
+       m.league, m.season, m.team_name, m.opponent_name, m.event_name, 'Sports' AS event_type, m.venue_name,
+       coalesce(o.v_borough, h.v_borough) AS venue_borough, coalesce(o.v_hint, h.v_hint) AS venue_taxi_zone_hint,
+       CAST(NULL AS INTEGER) AS venue_pickup_location_id,
+       CASE WHEN o.v_name IS NOT NULL THEN o.v_lat ELSE h.v_lat END AS venue_latitude,
+       CASE WHEN o.v_name IS NOT NULL THEN o.v_lon ELSE h.v_lon END AS venue_longitude,
+       strftime(timezone('UTC', timezone('America/New_York',
+                CAST(substr(m.event_start_ts_local, 1, 19) AS TIMESTAMP))), '%Y-%m-%dT%H:%M:%S') || '+00:00'
+         AS event_start_ts_utc,
+       m.event_start_ts_local, m.event_date_local, m.event_hour_local, m.estimated_event_end_ts_local,
+       CASE WHEN m.league = 'MLB' THEN 3.0 ELSE 2.5 END AS event_duration_hours,
+       4 AS analysis_before_hours, 4 AS analysis_after_hours, TRUE AS is_home_event,
+       TRUE AS include_in_taxi_analysis,
+       CASE WHEN m.league = 'MLB' THEN 'https://statsapi.mlb.com/api/v1/schedule'
+            ELSE 'https://site.api.espn.com/' END AS source_url
+FROM (SELECT *, {_TEAM_VENUE.replace('t_team', 'team_name')} AS t_venue FROM merged_schedule) m
+LEFT JOIN {_VENUE_ROWS.replace(' AS v(', ' AS o(')} ON m.venue_name = o.v_name
+LEFT JOIN {_VENUE_ROWS.replace(' AS v(', ' AS h(')} ON m.t_venue = h.v_name""")
+
+_WEATHER_JSON = ('{"results": [{"date": "VARCHAR", "datatype": "VARCHAR", "station": "VARCHAR", '
+                 '"attributes": "VARCHAR", "value": "DOUBLE"}]}')
+
+LAND_WEATHER_PAGES_SQL = f"""
+SELECT CAST(season AS INTEGER) AS season, o.date AS date, o.station AS station, o.datatype AS datatype,
+       o.value AS value, o.attributes AS attributes
+FROM (SELECT season, unnest(from_json(payload, '{_WEATHER_JSON}').results) AS o
+      FROM (SELECT season, arg_max(payload, arrival) AS payload FROM feed_payloads WHERE feed = 'weather'
+            GROUP BY season, page))"""
