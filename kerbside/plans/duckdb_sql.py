@@ -940,3 +940,27 @@ SELECT CAST(season AS INTEGER) AS season, o.date AS date, o.station AS station,
 FROM (SELECT season, unnest(from_json(payload, '{_WEATHER_JSON}').results) AS o
       FROM (SELECT season, arg_max(payload, arrival) AS payload FROM feed_payloads WHERE feed = 'weather'
             GROUP BY season, page))"""
+
+
+# --- stored-table row counts -------------------------------------------------
+
+_ALL = list(dict.fromkeys(TREND + FLOWS + IMPACT + ALERTS + ["requests_clean"]))
+
+
+def _counts(names: dict) -> str:
+    return with_ctes(_ALL, "\nUNION ALL\n".join(
+        f"SELECT '{label}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {block}"
+        for label, block in names.items()))
+
+
+_BATCH_TABLES = {
+    "clean_zones": "clean_zones", "trips_clean": "trips_clean", "weather_daily": "weather_daily",
+    "sports_events": "events", "venue_zone_catchment": "catchment", "hourly_zone_demand": "hourly",
+    "zone_hour_demand_baseline": "baseline", "weather_demand_impact": "weather_demand_impact",
+    "sports_event_demand_trend": "sports_event_demand_trend", "sports_event_od_flows": "sports_event_od_flows",
+}
+DAILY_BATCH_REFRESH_SQL = _counts(_BATCH_TABLES)
+ROW_COUNTS_SQL = _counts({**{k: v for k, v in _BATCH_TABLES.items() if k != "hourly_zone_demand"},
+                          "ride_requests_clean": "requests_clean", "demand_vs_baseline": "demand_vs_baseline",
+                          "surge_alerts": "surge_alerts"})
+LIVE_SURGE_MONITOR_SQL = SURGE_ALERTS_SQL

@@ -5,7 +5,9 @@ import pytest
 from kerbside.plans import duckdb_sql, jobs
 from tests.compare import assert_same_rows, duck
 
-SQL = duckdb_sql.all_sql()
+# Jobs built from the raw folder alone; the stored-table and streaming runs
+# are compared with their SQL by the checks that land files first.
+SQL = {name: sql for name, sql in duckdb_sql.all_sql().items() if hasattr(jobs, name)}
 
 # Jobs whose order is part of their result (beyond ties).
 ORDERED = {"busiest_zones", "trips_by_borough", "top_flows", "borough_flow_matrix", "friday_evening_top_zones",
