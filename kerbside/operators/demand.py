@@ -82,10 +82,10 @@ def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
             ("avg_speed_mph", "avg_speed_mph"),
             ("total_revenue_amount", "avg_total_revenue_amount"))],
     )
-    return (base
-            .withColumn("day_type", day_type("pickup_day_of_week"))
-            .withColumn("time_of_day", time_of_day("pickup_hour"))
-            .select(*BASELINE_COLUMNS))
+    return base.withColumns({
+        "day_type": day_type("pickup_day_of_week"),
+        "time_of_day": time_of_day("pickup_hour"),
+    }).select(*BASELINE_COLUMNS)
 
 
 BASELINE_COLUMNS = (
@@ -118,10 +118,11 @@ def weather_demand_impact(hourly: DataFrame, weather: DataFrame, baseline: DataF
     joined = (hourly
               .join(days, "pickup_date", "left")
               .join(baseline_lookup(baseline), list(SLOT_KEYS), "left"))
-    return (joined
-            .withColumn("demand_lift_pct", lift_pct("trip_count", "baseline_avg_trip_count"))
-            .withColumn("demand_lift_band", weather_lift_band("demand_lift_pct"))
-            .select(*IMPACT_COLUMNS))
+    lift = lift_pct("trip_count", "baseline_avg_trip_count")
+    return joined.withColumns({
+        "demand_lift_pct": lift,
+        "demand_lift_band": weather_lift_band(lift),
+    }).select(*IMPACT_COLUMNS)
 
 
 IMPACT_COLUMNS = (
