@@ -964,3 +964,25 @@ ROW_COUNTS_SQL = _counts({**{k: v for k, v in _BATCH_TABLES.items() if k != "hou
                           "ride_requests_clean": "requests_clean", "demand_vs_baseline": "demand_vs_baseline",
                           "surge_alerts": "surge_alerts"})
 LIVE_SURGE_MONITOR_SQL = SURGE_ALERTS_SQL
+
+
+# --- further questions --------------------------------------------------------
+
+_BOROUGH_RATIO = "sum(live_request_count) / nullif(sum(baseline_avg_trip_count), 0)"
+LIVE_BOROUGH_SUMMARY_SQL = with_ctes(LIVE, f"""
+SELECT pickup_borough, CAST(count(*) AS BIGINT) AS windows, CAST(count(DISTINCT pickup_location_id) AS BIGINT) AS zones,
+       CAST(sum(live_request_count) AS BIGINT) AS live_request_count,
+       sum(baseline_avg_trip_count) AS baseline_avg_trip_count, {r(_BOROUGH_RATIO, 2)} AS demand_ratio,
+       CAST(count(*) FILTER (WHERE anomaly_band IN ('Elevated', 'High', 'Critical')) AS BIGINT) AS surging_windows,
+       CASE WHEN {_BOROUGH_RATIO} >= 2.0 THEN 'High' WHEN {_BOROUGH_RATIO} >= 1.3 THEN 'Medium' ELSE 'Normal' END
+         AS anomaly_band
+FROM demand_vs_baseline GROUP BY pickup_borough""")
+
+GAME_DAY_WEATHER_TREND_SQL = with_ctes(list(dict.fromkeys(TREND + WEATHER)), f"""
+SELECT t.venue_name, t.event_phase, w.weather_condition, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT t.event_id) AS BIGINT) AS games,
+       {exact_avg('t.pickup_trip_count', 2)} AS avg_pickup_trips,
+       {exact_avg('t.baseline_avg_trip_count', 2)} AS avg_baseline_trips,
+       {exact_avg('t.demand_lift_pct', 2)} AS avg_demand_lift_pct
+FROM sports_event_demand_trend t LEFT JOIN main_weather w ON CAST(t.bucket_start_ts AS DATE) = w.weather_date
+GROUP BY 1, 2, 3""")

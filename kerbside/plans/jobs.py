@@ -409,3 +409,12 @@ def land_weather_pages(spark, data_dir):
 
 def records_per_file(spark, data_dir):
     return landed.records_per_file(Tables(spark, data_dir).raw.ride_requests)
+
+
+def live_borough_summary(spark, data_dir):
+    return questions.live_borough_summary(Tables(spark, data_dir).demand)
+
+
+def game_day_weather_trend(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return questions.game_day_weather_trend(t.trend, t.weather)
