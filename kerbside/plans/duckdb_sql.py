@@ -986,3 +986,15 @@ SELECT t.venue_name, t.event_phase, w.weather_condition, CAST(count(*) AS BIGINT
        {exact_avg('t.demand_lift_pct', 2)} AS avg_demand_lift_pct
 FROM sports_event_demand_trend t LEFT JOIN main_weather w ON CAST(t.bucket_start_ts AS DATE) = w.weather_date
 GROUP BY 1, 2, 3""")
+
+_AIR_REV = f"coalesce(sum({dec('total_amount')}) FILTER (WHERE pickup_is_airport), 0)"
+AIRPORT_PICKUP_SHARE_SQL = with_ctes(TRIPS, f"""
+SELECT strftime(pickup_date, '%Y-%m') AS year_month, pickup_hour, CAST(count(*) AS BIGINT) AS trip_count,
+       CAST(count(*) FILTER (WHERE pickup_is_airport) AS BIGINT) AS airport_trip_count,
+       {r('count(*) FILTER (WHERE pickup_is_airport) / count(*) * 100.0', 2)} AS airport_trip_share_pct,
+       {rdec(f"sum({dec('total_amount')})", 2)} AS total_revenue,
+       {rdec(_AIR_REV, 2)} AS airport_revenue,
+       CASE WHEN sum({dec('total_amount')}) > 0 THEN
+         {r(f"CAST({_AIR_REV} AS DOUBLE) / CAST(sum({dec('total_amount')}) AS DOUBLE) * 100.0", 2)} END
+         AS airport_revenue_share_pct
+FROM trips_clean GROUP BY 1, 2""")

@@ -418,3 +418,7 @@ def live_borough_summary(spark, data_dir):
 def game_day_weather_trend(spark, data_dir):
     t = Tables(spark, data_dir)
     return questions.game_day_weather_trend(t.trend, t.weather)
+
+
+def airport_pickup_share(spark, data_dir):
+    return questions.airport_pickup_share(Tables(spark, data_dir).trips_clean)
