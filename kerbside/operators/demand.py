@@ -24,18 +24,41 @@ FULL_ZONE_ATTRS = ("pickup_borough", "pickup_zone", "pickup_service_zone", "pick
 PERCENTILE_ACCURACY = 10000
 
 
-def _hourly(trips: DataFrame, zone_attrs) -> DataFrame:
-    keys = ("pickup_date", "pickup_month", "pickup_day_of_week", "pickup_hour",
-            "pickup_location_id") + tuple(zone_attrs)
-    return trips.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("trip_count"),
-        F.avg("fare_amount").alias("avg_fare_amount"),
-        F.avg("total_amount").alias("avg_total_amount"),
-        F.avg("trip_distance_miles").alias("avg_trip_distance_miles"),
-        F.avg("trip_duration_minutes").alias("avg_trip_duration_minutes"),
-        F.avg("avg_speed_mph").alias("avg_speed_mph"),
-        F.sum("total_amount").alias("total_revenue_amount"),
-    )
+MEASURES = (
+    ("fare_amount", "avg_fare_amount"),
+    ("total_amount", "avg_total_amount"),
+    ("trip_distance_miles", "avg_trip_distance_miles"),
+    ("trip_duration_minutes", "avg_trip_duration_minutes"),
+    ("avg_speed_mph", "avg_speed_mph"),
+)
+HOURLY_KEYS = ("pickup_date", "pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
+
+
+def hourly_sums(trips_clean: DataFrame) -> DataFrame:
+    """One partial-aggregated pass over trips: per date, hour and zone listing,
+    the trip count and, per measure, the sum and the number of non-null values.
+
+    Both the zone-hour table and the baseline are derived from this frame,
+    so a plan that needs both scans and shuffles the trips once (Spark
+    reuses the identical exchange).
+    """
+    aggs = [F.count(F.lit(1)).alias("trip_count")]
+    for src, _ in MEASURES:
+        aggs += [F.sum(src).alias(f"_s_{src}"), F.count(src).alias(f"_n_{src}")]
+    return trips_clean.groupBy(*HOURLY_KEYS, *FULL_ZONE_ATTRS).agg(*aggs)
+
+
+def _means(frame: DataFrame, keys, rollup: bool) -> DataFrame:
+    """Hourly means (sum / non-null count) per ``keys``; ``rollup`` merges listings first."""
+    if rollup:
+        aggs = [F.sum("trip_count").alias("trip_count")]
+        for src, _ in MEASURES:
+            aggs += [F.sum(f"_s_{src}").alias(f"_s_{src}"), F.sum(f"_n_{src}").alias(f"_n_{src}")]
+        frame = frame.groupBy(*keys).agg(*aggs)
+    cols = [F.col("trip_count").cast("bigint").alias("trip_count")]
+    cols += [F.try_divide(F.col(f"_s_{src}"), F.col(f"_n_{src}")).alias(out) for src, out in MEASURES]
+    cols.append(F.col("_s_total_amount").alias("total_revenue_amount"))
+    return frame.select(*keys, *cols)
 
 
 HOURLY_COLUMNS = (
@@ -45,15 +68,17 @@ HOURLY_COLUMNS = (
 )
 
 
-def hourly_zone_demand(trips_clean: DataFrame) -> DataFrame:
+def hourly_zone_demand(trips_clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Per pickup date, hour and zone (id, borough, name): count, means and revenue.
 
     Only hours with at least one trip appear; repeated trips count each time.
+    ``sums`` may pass a shared :func:`hourly_sums` of the same trips.
     """
-    return _hourly(trips_clean, ZONE_ATTRS).select(*HOURLY_COLUMNS)
+    sums = hourly_sums(trips_clean) if sums is None else sums
+    return _means(sums, HOURLY_KEYS + ZONE_ATTRS, rollup=True).select(*HOURLY_COLUMNS)
 
 
-def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
+def zone_hour_demand_baseline(trips_clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Normal demand per slot (month, weekday, hour, zone) from hourly counts.
 
     Hours without trips are not zero-filled, every year is pooled and the
@@ -62,7 +87,8 @@ def zone_hour_demand_baseline(trips_clean: DataFrame) -> DataFrame:
     small (bounded by zones and slots), and exact sums make its figures
     independent of how hourly rows were partitioned.
     """
-    hourly = _hourly(trips_clean, FULL_ZONE_ATTRS)
+    sums = hourly_sums(trips_clean) if sums is None else sums
+    hourly = _means(sums, HOURLY_KEYS + FULL_ZONE_ATTRS, rollup=False)
     acc = PERCENTILE_ACCURACY
     # Hourly rows are unique per date within a slot (the slot keys and the
     # zone attributes are all hourly keys), so counting rows counts distinct

@@ -58,13 +58,17 @@ class Tables:
     def catchment(self) -> DataFrame:
         return clean.venue_zone_catchment(self.raw.venue_catchment, self.zones)
 
+    @cached_property
+    def hourly_sums(self) -> DataFrame:
+        return demand.hourly_sums(self.trips_clean)
+
     @cached_property
     def hourly(self) -> DataFrame:
-        return demand.hourly_zone_demand(self.trips_clean)
+        return demand.hourly_zone_demand(self.trips_clean, self.hourly_sums)
 
     @cached_property
     def baseline(self) -> DataFrame:
-        return demand.zone_hour_demand_baseline(self.trips_clean)
+        return demand.zone_hour_demand_baseline(self.trips_clean, self.hourly_sums)
 
     @cached_property
     def impact(self) -> DataFrame:
