@@ -35,12 +35,13 @@ def _half_up_div(num: str, den: str) -> str:
 def exact_ratio(num: str, den: str, places: int, inner_scale: int = 10) -> str:
     """num / den rounded half up, computed in integers.
 
-    ``num`` is a sum of 10-place decimals.  Like Spark's decimal division,
-    the quotient is first rounded half up to ``inner_scale`` places (10 for
-    a quotient of sums, 14 for ``avg``), then to ``places``.  DuckDB would
+    ``num`` is a decimal sum with at most ``inner_scale`` places.  Like
+    Spark's decimal division, the quotient is first rounded half up to
+    ``inner_scale`` places (10 for a quotient of 10-place sums, 14 for
+    ``avg``, 6 for 6-place weights), then to ``places``.  DuckDB would
     divide decimals in floating point, so the steps are spelled out.
     """
-    units = f"CAST(({num}) * 10000000000 AS HUGEINT) * {10 ** (inner_scale - 10)}"
+    units = f"CAST(({num}) * {10 ** inner_scale} AS HUGEINT)"
     inner = _half_up_div(units, f"CAST({den} AS HUGEINT)")
     outer = _half_up_div(inner, str(10 ** (inner_scale - places)))
     return f"CAST({outer} AS DOUBLE) / {10 ** places}"
@@ -355,8 +356,10 @@ SELECT event_id, league, team_name, opponent_name, event_name, venue_name, venue
             WHEN flow_window = 'Post-event outbound' THEN 'Outbound from venue' ELSE 'Other' END AS flow_direction,
        venue_catchment_location_id, venue_catchment_zone, catchment_type, origin_location_id, origin_borough,
        origin_zone, destination_location_id, destination_borough, destination_zone,
-       CAST(count(DISTINCT trip_id) AS BIGINT) AS trip_count, avg(total_amount) AS avg_total_amount,
-       avg(trip_duration_minutes) AS avg_trip_duration_minutes, avg(trip_distance_miles) AS avg_trip_distance_miles
+       CAST(count(DISTINCT trip_id) AS BIGINT) AS trip_count,
+       CAST(avg(CAST(total_amount AS DECIMAL(38, 10))) AS DOUBLE) AS avg_total_amount,
+       CAST(avg(CAST(trip_duration_minutes AS DECIMAL(38, 10))) AS DOUBLE) AS avg_trip_duration_minutes,
+       CAST(avg(CAST(trip_distance_miles AS DECIMAL(38, 10))) AS DOUBLE) AS avg_trip_distance_miles
 FROM flow_detail
 GROUP BY event_id, league, team_name, opponent_name, event_name, venue_name, venue_borough, event_start_ts_local,
          estimated_event_end_ts_local, flow_window, venue_catchment_location_id, venue_catchment_zone,
@@ -556,19 +559,24 @@ FROM sports_event_od_flows""")
 EVENT_OPS_OPPORTUNITY_SQL = with_ctes(TREND + ["flow_detail", "sports_event_od_flows"], f"""
 SELECT t.venue_name, t.league, t.team_name, t.post_event_pickups,
        {r('t.lift', 2)} AS avg_post_event_demand_lift_pct, {r('t.day_lift', 2)} AS avg_event_day_lift_pct,
-       f.trips AS post_event_outbound_trips, {r('f.amt', 2)} AS weighted_avg_trip_amount,
-       {r('f.dur', 2)} AS weighted_avg_duration_minutes, {r('f.trips * f.amt', 2)} AS estimated_post_event_revenue,
+       f.trips AS post_event_outbound_trips,
+       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.amt_w', 'f.trips', 2, 6)} END AS weighted_avg_trip_amount,
+       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.dur_w', 'f.trips', 2, 6)} END AS weighted_avg_duration_minutes,
+       CASE WHEN f.trips <> 0 THEN CAST({_half_up_div('f.amt_q6 * f.trips', '10000')} AS DOUBLE) / 100 END
+         AS estimated_post_event_revenue,
        CASE WHEN t.lift >= 50 AND f.trips >= 100 THEN 'High Priority'
             WHEN t.lift >= 20 OR f.trips >= 100 THEN 'Medium Priority' ELSE 'Monitor' END AS ops_priority
 FROM (SELECT venue_name, league, team_name, CAST(sum(pickup_trip_count) AS BIGINT) AS post_event_pickups,
              avg(demand_lift_pct) AS lift, avg(event_day_lift_vs_avg_hour_pct) AS day_lift
       FROM sports_event_demand_trend WHERE event_phase = 'Post-event' AND catchment_type = 'primary'
       GROUP BY 1, 2, 3) t
-LEFT JOIN (SELECT venue_name, CAST(sum(trip_count) AS BIGINT) AS trips,
-                  sum(trip_count * avg_total_amount) / nullif(sum(trip_count), 0) AS amt,
-                  sum(trip_count * avg_trip_duration_minutes) / nullif(sum(trip_count), 0) AS dur
+LEFT JOIN (SELECT *, CASE WHEN trips <> 0 THEN
+                    {_half_up_div('CAST(amt_w * 1000000 AS HUGEINT)', 'CAST(trips AS HUGEINT)')} END AS amt_q6
+           FROM (SELECT venue_name, CAST(sum(trip_count) AS BIGINT) AS trips,
+                  sum(trip_count * CAST(avg_total_amount AS DECIMAL(18, 6))) AS amt_w,
+                  sum(trip_count * CAST(avg_trip_duration_minutes AS DECIMAL(18, 6))) AS dur_w
            FROM sports_event_od_flows WHERE flow_window = 'Post-event outbound' AND catchment_type = 'primary'
-           GROUP BY 1) f ON t.venue_name = f.venue_name""")
+           GROUP BY 1)) f ON t.venue_name = f.venue_name""")
 
 LIVE_DEMAND_SQL = with_ctes(LIVE, f"""
 SELECT window_start_ts, window_end_ts, pickup_location_id, pickup_borough, pickup_zone, live_request_count,
