@@ -46,7 +46,10 @@ def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
 
     # Task 2: curate.
     zones = put("clean_zones", clean.clean_zones(raw["taxi_zones"]))
-    trips = put("trips_clean", clean.trips_clean(raw["taxi_trips"], zones, as_of))
+    # Clustering curated trips by date and pickup zone inside each file keeps
+    # Parquet min/max statistics tight for date and zone filters (no shuffle).
+    trips = put("trips_clean", clean.trips_clean(raw["taxi_trips"], zones, as_of)
+                .sortWithinPartitions("pickup_date", "pickup_location_id"))
     weather = put("weather_daily", clean.weather_daily(raw["weather_obs"]))
     events = put("sports_events", clean.sports_events(raw["game_schedule"]))
     catchment = put("venue_zone_catchment", clean.venue_zone_catchment(raw["venue_catchment"], zones))

@@ -78,15 +78,18 @@ class TableStore:
         return target
 
     def register(self, name: str, location: str, comment: str | None = None) -> None:
-        """(Re)register ``name`` as an external Parquet table at ``location``.
+        """Point the external Parquet table ``name`` at ``location`` (created if missing).
 
-        Dropping an external table removes only the catalog entry, never
-        its files.
+        An existing table is re-pointed with ``ALTER TABLE ... SET LOCATION``,
+        a single catalog update, so readers see either version whole.
         """
         q = self.qualified(table_name_ok(name))
-        self.spark.sql(f"DROP TABLE IF EXISTS {q}")
-        text = f" COMMENT '{comment.replace(chr(39), chr(39) * 2)}'" if comment else ""
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'{text}")
+        if self.spark.catalog.tableExists(q):
+            self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
+            self.spark.sql(f"REFRESH TABLE {q}")
+        else:
+            text = f" COMMENT '{comment.replace(chr(39), chr(39) * 2)}'" if comment else ""
+            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'{text}")
 
     def read(self, name: str) -> DataFrame:
         """Current version of ``name``."""
