@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import day_type, exact_avg, lift_pct, time_of_day, weather_lift_band
-from kerbside.operators.clean import main_station_weather
+from kerbside.operators.clean import main_station_weather, zone_lookup
+from kerbside.operators.joins import bounded_broadcast
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
 ZONE_ATTRS = ("pickup_borough", "pickup_zone")
@@ -48,6 +49,32 @@ def hourly_sums(trips_clean: DataFrame) -> DataFrame:
     return trips_clean.groupBy(*HOURLY_KEYS, *FULL_ZONE_ATTRS).agg(*aggs)
 
 
+def hourly_sums_before_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """:func:`hourly_sums` of the curated trips, aggregated before the zone lookup.
+
+    ``trips`` are quality-filtered standardized trips (no zone columns).
+    They are first reduced on integer keys (date, hour, pickup id); each
+    trip is weighted by the number of listings of its dropoff id (at
+    least 1), which is how often the curated table repeats it, and the
+    small result is then expanded to the pickup zone's listings.  The
+    figures equal :func:`hourly_sums` over the curated table, while the
+    per-trip work is one integer lookup instead of two zone joins.
+    """
+    listings = bounded_broadcast(zones.groupBy(F.col("location_id").alias("_do_id"))
+                                 .agg(F.count(F.lit(1)).alias("_listings")))
+    weighted = (trips.join(listings, trips["dropoff_location_id"] == listings["_do_id"], "left")
+                .withColumn("_w", F.coalesce(F.col("_listings"), F.lit(1)).cast("bigint")))
+    w = F.col("_w")
+    aggs = [F.sum(w).alias("trip_count")]
+    for src, _ in MEASURES:
+        aggs += [F.sum(w * F.col(src)).alias(f"_s_{src}"),
+                 F.sum(F.when(F.col(src).isNotNull(), w).otherwise(F.lit(0))).alias(f"_n_{src}")]
+    per_id = weighted.groupBy(*HOURLY_KEYS).agg(*aggs)
+    pickup = bounded_broadcast(zone_lookup(zones, "pickup", "_pu_id"))
+    return (per_id.join(pickup, per_id["pickup_location_id"] == pickup["_pu_id"], "left")
+            .drop("_pu_id"))
+
+
 def _means(frame: DataFrame, keys, rollup: bool) -> DataFrame:
     """Hourly means (sum / non-null count) per ``keys``; ``rollup`` merges listings first."""
     if rollup:

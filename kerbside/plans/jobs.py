@@ -42,6 +42,11 @@ class Tables:
     def standardized_trips(self) -> DataFrame:
         return clean.standardize_trips(self.raw.taxi_trips)
 
+    @cached_property
+    def filtered_trips(self) -> DataFrame:
+        """Quality-filtered trips without key or zone columns (for pre-aggregation)."""
+        return clean.filter_trips(clean.standardize_trips(self.raw.taxi_trips, keyed=False), self.batch_as_of)
+
     @cached_property
     def trips_clean(self) -> DataFrame:
         return clean.enrich_trips(clean.filter_trips(self.standardized_trips, self.batch_as_of), self.zones)
@@ -60,7 +65,7 @@ class Tables:
 
     @cached_property
     def hourly_sums(self) -> DataFrame:
-        return demand.hourly_sums(self.trips_clean)
+        return demand.hourly_sums_before_zones(self.filtered_trips, self.zones)
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -76,11 +81,12 @@ class Tables:
 
     @cached_property
     def trend(self) -> DataFrame:
-        return games.sports_event_demand_trend(self.trips_clean, self.events, self.catchment, self.baseline)
+        return games.sports_event_demand_trend(self.filtered_trips, self.events, self.catchment, self.baseline,
+                                               zones=self.zones)
 
     @cached_property
     def flows(self) -> DataFrame:
-        return games.sports_event_od_flows(self.trips_clean, self.events, self.catchment)
+        return games.sports_event_od_flows(self.filtered_trips, self.events, self.catchment, zones=self.zones)
 
     @cached_property
     def requests(self) -> DataFrame:

@@ -171,3 +171,19 @@ def test_request_timestamps_never_fail(spark):
         F.lit("1").alias("schema_version"), F.lit("x").alias("_generator_scenario"))
     got = [r.event_ts for r in live.type_requests(raw).collect()]
     assert got == [dt.datetime(2024, 12, 1, 10), dt.datetime(2024, 12, 1, 10, 0, 0, 250000), None, None, None]
+
+
+def test_hourly_before_zone_lookup_equals_curated_path(spark):
+    # Pickup id 3 and dropoff id 3 are each listed twice; zone 99 is unknown.
+    m = dt.timedelta(minutes=7)
+    rows = [(T0, T0 + m, 1.0, 3, 3, 10.0), (T0, T0 + m, 2.0, 1, 3, 20.0), (T0, T0 + m, 3.0, 99, 1, 30.0),
+            (T0, T0 + m, 4.0, 1, 2, 40.0)]
+    raw = trips_frame(spark, rows)
+    z = zones_frame(spark)
+    curated = demand.hourly_zone_demand(clean.trips_clean(raw, z)).collect()
+    early = demand.hourly_zone_demand(None, demand.hourly_sums_before_zones(
+        clean.filter_trips(clean.standardize_trips(raw, keyed=False)), z)).collect()
+    key = lambda r: (r.pickup_location_id, r.pickup_zone or "")
+    assert sorted(map(tuple, curated), key=str) == sorted(map(tuple, early), key=str)
+    counts = {key(r): r.trip_count for r in early}
+    assert counts == {(3, "Park Slope"): 2, (3, "Park Slope North"): 2, (1, "Midtown Center"): 3, (99, ""): 1}
