@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.columns import day_type, exact_avg, lift_pct, time_of_day, weather_lift_band
 from kerbside.operators.clean import main_station_weather, zone_lookup
-from kerbside.operators.joins import bounded_broadcast
+from kerbside.operators.joins import is_bounded
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
 ZONE_ATTRS = ("pickup_borough", "pickup_zone")
@@ -60,8 +60,14 @@ def hourly_sums_before_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     figures equal :func:`hourly_sums` over the curated table, while the
     per-trip work is one integer lookup instead of two zone joins.
     """
-    listings = bounded_broadcast(zones.groupBy(F.col("location_id").alias("_do_id"))
-                                 .agg(F.count(F.lit(1)).alias("_listings")))
+    # One size check covers both lookups: each has at most one row per zone row.
+    small = is_bounded(zones)
+
+    def side(df):
+        return F.broadcast(df) if small else df
+
+    listings = side(zones.groupBy(F.col("location_id").alias("_do_id"))
+                    .agg(F.count(F.lit(1)).alias("_listings")))
     weighted = (trips.join(listings, trips["dropoff_location_id"] == listings["_do_id"], "left")
                 .withColumn("_w", F.coalesce(F.col("_listings"), F.lit(1)).cast("bigint")))
     w = F.col("_w")
@@ -70,7 +76,7 @@ def hourly_sums_before_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         aggs += [F.sum(w * F.col(src)).alias(f"_s_{src}"),
                  F.sum(F.when(F.col(src).isNotNull(), w).otherwise(F.lit(0))).alias(f"_n_{src}")]
     per_id = weighted.groupBy(*HOURLY_KEYS).agg(*aggs)
-    pickup = bounded_broadcast(zone_lookup(zones, "pickup", "_pu_id"))
+    pickup = side(zone_lookup(zones, "pickup", "_pu_id"))
     return (per_id.join(pickup, per_id["pickup_location_id"] == pickup["_pu_id"], "left")
             .drop("_pu_id"))
 
