@@ -17,11 +17,16 @@ from kerbside.functions.columns import rounded_avg as ravg
 from kerbside.operators.clean import trip_quality
 
 
+def asc(*names):
+    """Ascending sort keys with nulls last (the order the reports promise)."""
+    return [F.col(c).asc_nulls_last() for c in names]
+
+
 def schedule_by_team(raw_schedule: DataFrame) -> DataFrame:
     """Landed schedule records per league, team and venue (every row counted)."""
     return (raw_schedule.groupBy("league", "team_name", "venue_name")
             .agg(F.count(F.lit(1)).alias("game_count"))
-            .orderBy("league", "team_name", "venue_name"))
+            .orderBy(*asc("league", "team_name", "venue_name")))
 
 
 def schedule_by_year(raw_schedule: DataFrame) -> DataFrame:
@@ -29,7 +34,7 @@ def schedule_by_year(raw_schedule: DataFrame) -> DataFrame:
     year = F.year(F.col("event_date_local").try_cast("date")).alias("event_year")
     return (raw_schedule.groupBy(year, "league")
             .agg(F.count(F.lit(1)).alias("game_count"))
-            .orderBy("event_year", "league"))
+            .orderBy(*asc("event_year", "league")))
 
 
 def zone_key_check(zones: DataFrame) -> DataFrame:
@@ -41,7 +46,7 @@ def zone_key_check(zones: DataFrame) -> DataFrame:
 def zones_by_borough(zones: DataFrame) -> DataFrame:
     """Zones per borough and service zone."""
     return (zones.groupBy("borough", "service_zone").agg(F.count(F.lit(1)).alias("zone_count"))
-            .orderBy("borough", "service_zone"))
+            .orderBy(*asc("borough", "service_zone")))
 
 
 def trip_retention(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
@@ -59,7 +64,7 @@ def out_of_range_dates(trips: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF
     hi = F.lit(config.first_of_next_month(as_of).date().isoformat()).cast("date")
     d = F.col("pickup_date")
     return (trips.filter((d < lo) | (d >= hi)).groupBy("pickup_date")
-            .agg(F.count(F.lit(1)).alias("row_count")).orderBy("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("row_count")).orderBy(*asc("pickup_date")))
 
 
 def trip_time_bounds(trips: DataFrame) -> DataFrame:
@@ -105,7 +110,7 @@ def event_coverage(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("event_count"),
         F.min("event_start_ts_local").alias("first_event"),
         F.max("event_start_ts_local").alias("last_event"))
-        .orderBy("league", "team_name", "venue_name"))
+        .orderBy(*asc("league", "team_name", "venue_name")))
 
 
 def event_window_listing(events: DataFrame) -> DataFrame:
@@ -113,7 +118,7 @@ def event_window_listing(events: DataFrame) -> DataFrame:
     return (events.select("event_id", "league", "team_name", "opponent_name", "venue_name",
                           "event_start_ts_local", "estimated_event_end_ts_local",
                           "analysis_window_start_ts", "analysis_window_end_ts")
-            .orderBy("event_start_ts_local", "event_id"))
+            .orderBy(*asc("event_start_ts_local", "event_id")))
 
 
 def catchment_coverage(catchment: DataFrame) -> DataFrame:
@@ -122,7 +127,7 @@ def catchment_coverage(catchment: DataFrame) -> DataFrame:
     return (catchment.groupBy("venue_name").agg(
         F.count(F.lit(1)).alias("mapped_zone_count"),
         F.count_if(missing).alias("missing_zone_rows"))
-        .orderBy("venue_name"))
+        .orderBy(*asc("venue_name")))
 
 
 def baseline_by_borough(baseline: DataFrame) -> DataFrame:
@@ -145,15 +150,15 @@ def peak_slots(baseline: DataFrame, borough: str = "Manhattan", k: int = 20) ->
         "pickup_hour", "observed_days", r("avg_trip_count", 2).alias("avg_trip_count"),
         "median_trip_count", "p90_trip_count", r("avg_total_amount", 2).alias("avg_total_amount"),
         F.col("avg_trip_count").alias("_order"),
-    ).orderBy(F.col("_order").desc(), "pickup_location_id", "pickup_month", "pickup_day_of_week",
-              "pickup_hour").drop("_order")
+    ).orderBy(F.col("_order").desc(), *[F.col(c).asc_nulls_last() for c in (
+        "pickup_location_id", "pickup_month", "pickup_day_of_week", "pickup_hour")]).drop("_order")
 
 
 def baseline_by_daypart(baseline: DataFrame) -> DataFrame:
     """Mean slot demand per time of day and day type."""
     return (baseline.groupBy("time_of_day", "day_type")
             .agg(ravg("avg_trip_count", 2).alias("avg_trip_count"))
-            .orderBy("time_of_day", "day_type"))
+            .orderBy(*asc("time_of_day", "day_type")))
 
 
 def impact_by_condition(impact: DataFrame) -> DataFrame:
@@ -176,7 +181,7 @@ def trend_by_phase(trend: DataFrame) -> DataFrame:
         ravg("baseline_avg_trip_count", 2).alias("avg_baseline_trips"),
         ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"),
         ravg("event_day_lift_vs_avg_hour_pct", 2).alias("avg_event_day_lift_pct"))
-        .orderBy("venue_name", "event_phase"))
+        .orderBy(*asc("venue_name", "event_phase")))
 
 
 def trend_curve(trend: DataFrame) -> DataFrame:
@@ -185,14 +190,14 @@ def trend_curve(trend: DataFrame) -> DataFrame:
     return (trend.groupBy(*keys).agg(
         ravg("pickup_trip_count", 2).alias("avg_pickup_trips"),
         ravg("demand_lift_pct", 2).alias("avg_demand_lift_pct"))
-        .orderBy("venue_name", "relative_hour_from_start", "league", "team_name", "event_phase"))
+        .orderBy(*asc("venue_name", "relative_hour_from_start", "league", "team_name", "event_phase")))
 
 
 def flow_totals(flows: DataFrame) -> DataFrame:
     """Per venue and flow window: total trips and origin-destination rows."""
     return (flows.groupBy("venue_name", "flow_window").agg(
         F.sum("trip_count").alias("total_trips"), F.count(F.lit(1)).alias("od_pairs"))
-        .orderBy("venue_name", "flow_window"))
+        .orderBy(*asc("venue_name", "flow_window")))
 
 
 def borough_flow_matrix(flows: DataFrame, k: int = 50) -> DataFrame:
@@ -223,14 +228,15 @@ def search_zones(zones: DataFrame, terms=config.VENUE_AREA_TERMS) -> DataFrame:
         c = name.contains(t.lower())
         cond = c if cond is None else (cond | c)
     return (zones.filter(cond).select("location_id", "borough", "zone_name", "service_zone")
-            .orderBy(F.col("borough").asc_nulls_last(), F.col("zone_name").asc_nulls_last(), "location_id"))
+            .orderBy(*asc("borough", "zone_name", "location_id")))
 
 
 def zones_in_boroughs(zones: DataFrame, boroughs=config.VENUE_BOROUGHS) -> DataFrame:
     """Zones in the given boroughs, by borough and name (null names last)."""
     return (zones.filter(F.col("borough").isin(*boroughs))
             .select("location_id", "borough", "zone_name", "service_zone")
-            .orderBy("borough", F.col("zone_name").asc_nulls_last(), "location_id"))
+            .orderBy(F.col("borough").asc_nulls_last(), F.col("zone_name").asc_nulls_last(),
+                     F.col("location_id").asc_nulls_last()))
 
 
 def row_counts(tables: dict) -> DataFrame:
