@@ -31,6 +31,25 @@ VENUES = {
     "Citi Field": ("Queens", "Flushing / Willets Point", 40.7571, -73.8458),
 }
 
+# Venue catchment seed: venue, taxi zone id, catchment type ('primary' or 'nearby').
+VENUE_CATCHMENT = (
+    ("Madison Square Garden", 186, "primary"),
+    ("Madison Square Garden", 100, "nearby"),
+    ("Madison Square Garden", 164, "nearby"),
+    ("Madison Square Garden", 246, "nearby"),
+    ("Barclays Center", 189, "primary"),
+    ("Barclays Center", 97, "nearby"),
+    ("Barclays Center", 65, "nearby"),
+    ("Barclays Center", 181, "nearby"),
+    ("Yankee Stadium", 247, "primary"),
+    ("Yankee Stadium", 69, "nearby"),
+    ("Yankee Stadium", 119, "nearby"),
+    ("Citi Field", 93, "primary"),
+    ("Citi Field", 253, "nearby"),
+    ("Citi Field", 92, "nearby"),
+    ("Citi Field", 173, "nearby"),
+)
+
 # Estimated game length in hours per league.
 LEAGUE_DURATION_HOURS = {"NBA": 2.5, "NHL": 2.5, "MLB": 3.0}
 
