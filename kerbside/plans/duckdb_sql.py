@@ -806,7 +806,7 @@ FROM hourly GROUP BY 1, 2, 3""")
 
 
 def all_sql() -> dict:
-    """Every reference query of this module, keyed by job name."""
+    """Every reference SQL query of this module, keyed by job name."""
     return {name[:-4].lower(): value for name, value in globals().items()
             if name.endswith("_SQL") and isinstance(value, str) and name.isupper()}
 
