@@ -8,3 +8,15 @@ def test_partitions_scale_with_input():
     big = cluster_conf(100 * 1024 ** 4, 8000)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024 * 1024 // 128 + 1
+
+
+def test_configure_sets_runtime_settings(spark):
+    from kerbside.session import configure
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        configure(spark, 3 * 128 * 1024 ** 2, 1)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
