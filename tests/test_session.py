@@ -13,10 +13,15 @@ def test_partitions_scale_with_input():
 def test_configure_sets_runtime_settings(spark):
     from kerbside.session import configure
 
-    before = spark.conf.get("spark.sql.shuffle.partitions")
+    keys = cluster_conf(1, 1).keys()
+    before = {k: spark.conf.get(k, None) for k in keys}
     try:
         configure(spark, 3 * 128 * 1024 ** 2, 1)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
         assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
