@@ -48,21 +48,21 @@ def text_of(name: str = "text"):
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column without nulls, and its n + 1 offsets, without copying."""
-    wide = isinstance(column.type, type(pa.large_string())) or column.type in (pa.large_string(), pa.large_binary())
+    kind = np.dtype(np.int64 if pa.types.is_large_string(column.type) or pa.types.is_large_binary(column.type) else np.int32)
     _, offsets, data = column.buffers()
-    at = np.frombuffer(offsets, np.int64 if wide else np.int32)[column.offset : column.offset + len(column) + 1]
-    if data is None or len(at) == 0:
+    if len(column) == 0 or data is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)
-    return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at.astype(np.int64) - at[0]
+    at = np.frombuffer(offsets, kind, len(column) + 1, column.offset * kind.itemsize).astype(np.int64)
+    return np.frombuffer(data, np.uint8, at[-1] - at[0], at[0]), at - at[0]
 
 
-def slices(batch: pa.RecordBatch, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about most_bytes of text, or one longer row."""
-    _, at = utf8(batch.column("text"))
+def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
+    """The column in runs of rows with about most_bytes of text, or one longer row."""
+    _, at = utf8(column)
     first = 0
-    while first < batch.num_rows:
+    while first < len(column):
         last = max(first + 1, int(np.searchsorted(at, at[first] + most_bytes, side="right")) - 1)
-        yield batch.slice(first, last - first)
+        yield column[first:last]
         first = last
 
 
