@@ -88,6 +88,10 @@ LIVE_LOOKBACK_HOURS = 24
 LIVE_WINDOW_MINUTES = 15
 
 
+# Clock of the schedule reports: games of later years are left out.
+SCHEDULE_AS_OF = dt.date(2025, 12, 31)
+
+
 @dataclass(frozen=True)
 class Thresholds:
     """Band thresholds used by the impact, game and live jobs."""

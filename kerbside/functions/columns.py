@@ -101,17 +101,21 @@ def event_phase(lo, hi, start, end) -> Column:
             .otherwise(F.lit("During-event")))
 
 
+def wall_text(ts) -> Column:
+    """A wall-clock time as ``yyyy-MM-dd HH:mm:ss``, whatever the session's time zone."""
+    return F.substring(col(ts).cast("string"), 1, 19)
+
+
 def trip_key(vendor, pickup, dropoff, pu, do, distance, total) -> Column:
     """Lower-case hex SHA-256 of the trip's identifying fields joined by '||'.
 
     Times are written ``yyyy-MM-dd HH:mm:ss``; numbers as their shortest
     decimal text; null parts are skipped.  Identical records share a key.
     """
-    fmt = "yyyy-MM-dd HH:mm:ss"
     parts = [
         col(vendor).cast("string"),
-        F.date_format(col(pickup), fmt),
-        F.date_format(col(dropoff), fmt),
+        wall_text(pickup),
+        wall_text(dropoff),
         col(pu).cast("string"),
         col(do).cast("string"),
         col(distance).cast("string"),
@@ -127,7 +131,7 @@ def parse_local_wall_clock(text) -> Column:
     '2024-01-15T19:30-05:00' gives 19:30.  Unparseable text gives null.
     """
     t = col(text)
-    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?"
+    pattern = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
     day = F.regexp_extract(t, pattern, 1)
     hm = F.regexp_extract(t, pattern, 2)
     sec = F.regexp_extract(t, pattern, 3)

@@ -61,7 +61,7 @@ def pct(expr: str, p: float) -> str:
 
 def local_wall_clock(col: str) -> str:
     """Wall-clock time of an ISO string with an offset: the text before it."""
-    pat = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?"
+    pat = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2})(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})?$"
     return (f"TRY_CAST(CASE WHEN regexp_matches({col}, '{pat}') THEN "
             f"regexp_extract({col}, '{pat}', 1) || ' ' || regexp_extract({col}, '{pat}', 2) || "
             f"CASE WHEN regexp_extract({col}, '{pat}', 3) = '' THEN ':00' "
@@ -560,23 +560,20 @@ EVENT_OPS_OPPORTUNITY_SQL = with_ctes(TREND + ["flow_detail", "sports_event_od_f
 SELECT t.venue_name, t.league, t.team_name, t.post_event_pickups,
        {r('t.lift', 2)} AS avg_post_event_demand_lift_pct, {r('t.day_lift', 2)} AS avg_event_day_lift_pct,
        f.trips AS post_event_outbound_trips,
-       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.amt_w', 'f.trips', 2, 6)} END AS weighted_avg_trip_amount,
-       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.dur_w', 'f.trips', 2, 6)} END AS weighted_avg_duration_minutes,
-       CASE WHEN f.trips <> 0 THEN CAST({_half_up_div('f.amt_q6 * f.trips', '10000')} AS DOUBLE) / 100 END
-         AS estimated_post_event_revenue,
+       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.amt_w', 'f.trips', 2)} END AS weighted_avg_trip_amount,
+       CASE WHEN f.trips <> 0 THEN {exact_ratio('f.dur_w', 'f.trips', 2)} END AS weighted_avg_duration_minutes,
+       CASE WHEN f.trips <> 0 THEN {rdec('f.amt_w', 2)} END AS estimated_post_event_revenue,
        CASE WHEN t.lift >= 50 AND f.trips >= 100 THEN 'High Priority'
             WHEN t.lift >= 20 OR f.trips >= 100 THEN 'Medium Priority' ELSE 'Monitor' END AS ops_priority
 FROM (SELECT venue_name, league, team_name, CAST(sum(pickup_trip_count) AS BIGINT) AS post_event_pickups,
              avg(demand_lift_pct) AS lift, avg(event_day_lift_vs_avg_hour_pct) AS day_lift
       FROM sports_event_demand_trend WHERE event_phase = 'Post-event' AND catchment_type = 'primary'
       GROUP BY 1, 2, 3) t
-LEFT JOIN (SELECT *, CASE WHEN trips <> 0 THEN
-                    {_half_up_div('CAST(amt_w * 1000000 AS HUGEINT)', 'CAST(trips AS HUGEINT)')} END AS amt_q6
-           FROM (SELECT venue_name, CAST(sum(trip_count) AS BIGINT) AS trips,
-                  sum(trip_count * CAST(avg_total_amount AS DECIMAL(18, 6))) AS amt_w,
-                  sum(trip_count * CAST(avg_trip_duration_minutes AS DECIMAL(18, 6))) AS dur_w
+LEFT JOIN (SELECT venue_name, CAST(sum(trip_count) AS BIGINT) AS trips,
+                  sum(CAST(trip_count AS DECIMAL(11, 0)) * CAST(avg_total_amount AS DECIMAL(26, 10))) AS amt_w,
+                  sum(CAST(trip_count AS DECIMAL(11, 0)) * CAST(avg_trip_duration_minutes AS DECIMAL(26, 10))) AS dur_w
            FROM sports_event_od_flows WHERE flow_window = 'Post-event outbound' AND catchment_type = 'primary'
-           GROUP BY 1)) f ON t.venue_name = f.venue_name""")
+           GROUP BY 1) f ON t.venue_name = f.venue_name""")
 
 LIVE_DEMAND_SQL = with_ctes(LIVE, f"""
 SELECT window_start_ts, window_end_ts, pickup_location_id, pickup_borough, pickup_zone, live_request_count,
@@ -846,7 +843,7 @@ def _finish_games(source: str, minutes: str) -> str:
     """Shared tail: local times, date window, venue, names and keys (as a SELECT over ``source``)."""
     local = "timezone('America/New_York', timezone('UTC', _utc))"
     return f"""
-SELECT lower(league) || '_' || coalesce(nullif(_id, ''), sha256(concat_ws('||', league, t_team, _away,
+SELECT coalesce(lower(league) || '_' || nullif(_id, ''), sha256(concat_ws('||', league, t_team, _away,
          strftime(_local, '%Y-%m-%d %H:%M:%S') || {_offset('_local')}))) AS event_id,
        league, CAST(season AS INTEGER) AS season, t_team AS team_name, _away AS opponent_name,
        t_team || ' vs ' || coalesce(_away, 'None') AS event_name,

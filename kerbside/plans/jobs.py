@@ -396,16 +396,17 @@ def zone_demand_percentiles(spark, data_dir):
 # --- saved feeds ------------------------------------------------------------
 
 def flatten_team_schedule(spark, data_dir):
-    return feeds.flatten_team_schedule(Tables(spark, data_dir).raw.feed_payloads)
+    return feeds.flatten_team_schedule(Tables(spark, data_dir).raw.feed_payloads, config.SCHEDULE_AS_OF)
 
 
 def flatten_league_schedule(spark, data_dir):
-    return feeds.flatten_league_schedule(Tables(spark, data_dir).raw.feed_payloads)
+    return feeds.flatten_league_schedule(Tables(spark, data_dir).raw.feed_payloads, config.SCHEDULE_AS_OF)
 
 
 def merge_schedules(spark, data_dir):
     p = Tables(spark, data_dir).raw.feed_payloads
-    return feeds.merge_schedules(feeds.flatten_team_schedule(p), feeds.flatten_league_schedule(p))
+    return feeds.merge_schedules(feeds.flatten_team_schedule(p, config.SCHEDULE_AS_OF),
+                                 feeds.flatten_league_schedule(p, config.SCHEDULE_AS_OF))
 
 
 def publish_game_schedule(spark, data_dir):

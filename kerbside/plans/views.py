@@ -176,14 +176,13 @@ def event_ops_opportunity(trend: DataFrame, flows: DataFrame) -> DataFrame:
              F.sum("pickup_trip_count").alias("post_event_pickups"),
              F.avg("demand_lift_pct").alias("_lift"),
              F.avg("event_day_lift_vs_avg_hour_pct").alias("_day_lift")))
-    # Trip-weighted means over exact 6-place decimals of the flow means.
-    weight = F.col("trip_count")
-    six = "decimal(18,6)"
+    # Trip-weighted sums over exact decimals of the flow means.
+    weight, exact = F.col("trip_count").cast("decimal(11,0)"), "decimal(26,10)"
     f = (flows.filter((F.col("flow_window") == "Post-event outbound") & (F.col("catchment_type") == "primary"))
          .groupBy("venue_name").agg(
-             F.sum(weight).alias("post_event_outbound_trips"),
-             F.sum(weight * F.col("avg_total_amount").cast(six)).alias("_amt_w"),
-             F.sum(weight * F.col("avg_trip_duration_minutes").cast(six)).alias("_dur_w")))
+             F.sum("trip_count").alias("post_event_outbound_trips"),
+             F.sum(weight * F.col("avg_total_amount").cast(exact)).alias("_amt_w"),
+             F.sum(weight * F.col("avg_trip_duration_minutes").cast(exact)).alias("_dur_w")))
     trips_nz = F.nullif(F.col("post_event_outbound_trips"), F.lit(0))
     f = f.withColumns({"_amt": F.col("_amt_w") / trips_nz, "_dur": F.col("_dur_w") / trips_nz})
     j = t.join(f, "venue_name", "left")
@@ -198,7 +197,7 @@ def event_ops_opportunity(trend: DataFrame, flows: DataFrame) -> DataFrame:
         "post_event_outbound_trips",
         rd("_amt", 2).alias("weighted_avg_trip_amount"),
         rd("_dur", 2).alias("weighted_avg_duration_minutes"),
-        rd(trips * F.col("_amt"), 2).alias("estimated_post_event_revenue"),
+        rd(F.when(trips_nz.isNotNull(), F.col("_amt_w")), 2).alias("estimated_post_event_revenue"),
         priority.alias("ops_priority"))
 
 

@@ -47,12 +47,12 @@ def test_team_schedule(spark):
     p = spark.createDataFrame([(1, "nba", "New York Knicks", 2024, 1, team_payload())], COLS)
     rows = {r.event_id: r for r in feeds.flatten_team_schedule(p).collect()}
     key = hashlib.sha256("NBA||New York Knicks||2024-07-15 20:30:00-04:00".encode()).hexdigest()
-    assert set(rows) == {"nba_1", "nba_" + key}
+    assert set(rows) == {"nba_1", key}
     first = rows["nba_1"]
     assert first.event_start_ts_local == "2024-01-15T19:30:00-05:00"
     assert first.estimated_event_end_ts_local == "2024-01-15T22:00:00-05:00"
     assert first.venue_name == "Madison Square Garden" and first.event_name == "New York Knicks vs Visitors"
-    second = rows["nba_" + key]
+    second = rows[key]
     assert second.event_start_ts_local == "2024-07-15T20:30:00-04:00" and second.event_hour_local == 20
     assert second.event_name == "New York Knicks vs None" and second.venue_name == "Madison Square Garden"
 
