@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import day_type, exact_avg, lift_pct, time_of_day, weather_lift_band
-from kerbside.operators.clean import main_station_weather, zone_lookup
+from kerbside.operators.clean import main_station_weather, zone_names
 from kerbside.operators.joins import is_bounded
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
@@ -76,9 +76,7 @@ def hourly_sums_before_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
         aggs += [F.sum(w * F.col(src)).alias(f"_s_{src}"),
                  F.sum(F.when(F.col(src).isNotNull(), w).otherwise(F.lit(0))).alias(f"_n_{src}")]
     per_id = weighted.groupBy(*HOURLY_KEYS).agg(*aggs)
-    pickup = side(zone_lookup(zones, "pickup", "_pu_id"))
-    return (per_id.join(pickup, per_id["pickup_location_id"] == pickup["_pu_id"], "left")
-            .drop("_pu_id"))
+    return per_id.join(side(zone_names(zones, "pickup")), "pickup_location_id", "left")
 
 
 def _means(frame: DataFrame, keys, rollup: bool) -> DataFrame:
