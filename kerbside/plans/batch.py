@@ -14,7 +14,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside import config
 from kerbside.operators import clean, demand, games
 from kerbside.plans.reports import row_counts
 from kerbside.plans.store import TableStore
@@ -34,12 +33,15 @@ COMMENTS = {
 
 
 def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
-                        as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
+                        as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild every curated and gold table; returns their row counts.
 
     ``raw`` maps taxi_trips, taxi_zones, weather_obs, game_schedule and
-    venue_catchment to the bronze DataFrames.
+    venue_catchment to the bronze DataFrames.  Pickups after the month of
+    ``as_of`` (now without it) are left out as clock faults.
     """
+    as_of = as_of or dt.datetime.now()
+
     def put(name, df):
         store.overwrite(name, df, COMMENTS.get(name))
         return store.read(name)
@@ -63,23 +65,22 @@ def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
     return row_counts({name: store.read(name) for name in COMMENTS})
 
 
+def parquet_files(spark: SparkSession, location: str) -> DataFrame:
+    """Path, length and partition columns of every Parquet file, empty ones too; no content is read."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(location).drop("content", "modificationTime")
+
+
 def table_footprint(spark: SparkSession, location: str) -> DataFrame:
     """Data files and total bytes of the Parquet table at ``location``."""
-    files = (spark.read.parquet(location)
-             .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_size").alias("size"))
-             .distinct())
-    return files.agg(F.count(F.lit(1)).alias("num_files"), F.sum("size").alias("size_in_bytes")).select(
+    return parquet_files(spark, location).agg(F.count(F.lit(1)).alias("num_files"), F.sum("length").alias("size_in_bytes")).select(
         F.lit(location).alias("location"), "num_files", F.coalesce("size_in_bytes", F.lit(0)).alias("size_in_bytes"))
 
 
 def landing_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Parquet landing files and megabytes per landing year, with a total row."""
-    files = (spark.read.parquet(landing_dir)
-             .select("year", F.col("_metadata.file_path").alias("file_path"),
-                     F.col("_metadata.file_size").alias("size"))
-             .distinct())
-    per_year = files.groupBy("year").agg(F.count(F.lit(1)).alias("file_count"), F.sum("size").alias("bytes"))
-    total = files.agg(F.count(F.lit(1)).alias("file_count"), F.sum("size").alias("bytes")).select(
+    files = parquet_files(spark, landing_dir)
+    per_year = files.groupBy("year").agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("bytes"))
+    total = files.agg(F.count(F.lit(1)).alias("file_count"), F.sum("length").alias("bytes")).select(
         F.lit(None).cast("int").alias("year"), "file_count", "bytes")
     out = per_year.unionByName(total)
     return out.select(

@@ -12,6 +12,7 @@ warehouse folder); it is always passed in, never guessed.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -29,6 +30,13 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """The path, with a folder there if there was none."""
+    fs, hpath = _fs(spark, path)
+    fs.mkdirs(hpath)
+    return path
+
+
 def list_versions(spark: SparkSession, root: str) -> list:
     """Published version folders under ``root``, oldest first."""
     fs, hpath = _fs(spark, root)
@@ -56,12 +64,13 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root
-        self.database = database
-        if database:
-            spark.sql(f"CREATE DATABASE IF NOT EXISTS {table_name_ok(database)}")
+        # Without a database of its own choice, a store gets one for its root,
+        # so that stores never meet in a table name.
+        self.database = table_name_ok(database or "store_" + hashlib.sha256(root.encode()).hexdigest()[:12])
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
 
     def qualified(self, name: str) -> str:
-        return f"{self.database}.{name}" if self.database else name
+        return f"{self.database}.{name}"
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, table_name_ok(name))
@@ -81,15 +90,22 @@ class TableStore:
         """Point the external Parquet table ``name`` at ``location`` (created if missing).
 
         An existing table is re-pointed with ``ALTER TABLE ... SET LOCATION``,
-        a single catalog update, so readers see either version whole.
+        a single catalog update, so readers see either version whole.  If the
+        columns changed, the entry is made anew; the files of an external table
+        stay where they are.
         """
         q = self.qualified(table_name_ok(name))
-        if self.spark.catalog.tableExists(q):
+        text = f"'{comment.replace(chr(39), chr(39) * 2)}'" if comment else None
+        exists = self.spark.catalog.tableExists(q)
+        if exists and self.spark.table(q).dtypes == self.spark.read.parquet(location).dtypes:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {q}")
-        else:
-            text = f" COMMENT '{comment.replace(chr(39), chr(39) * 2)}'" if comment else ""
-            self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'{text}")
+            if text:
+                self.spark.sql(f"COMMENT ON TABLE {q} IS {text}")
+            return
+        if exists:
+            self.spark.sql(f"DROP TABLE {q}")
+        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
 
     def read(self, name: str) -> DataFrame:
         """Current version of ``name``."""
