@@ -56,10 +56,11 @@ def nearest_in_tile(ids: np.ndarray, queries: np.ndarray, others: np.ndarray, ve
         low = about - error
         sure = np.partition(low, -k, 1)[:, -k] if len(others) > k else np.full(len(part), -np.inf)
         query, other = np.nonzero((about + error >= sure[:, None]) & (about > -np.inf))
-        product = (part[query] * vectors[other]).sum(1)
         starts = np.searchsorted(query, np.arange(len(part) + 1))
         for q, (a, b) in enumerate(zip(starts[:-1], starts[1:])):
-            best = heapq.nsmallest(k, zip((-product[a:b]).tolist(), others[other[a:b]].tolist()))
+            # One query at a time: near copies can leave nearly all pairs open.
+            product = (part[q] * vectors[other[a:b]]).sum(1)
+            best = heapq.nsmallest(k, zip((-product).tolist(), others[other[a:b]].tolist()))
             found += [(int(ids[first + q]), i, -p) for p, i in best]
     return found
 
