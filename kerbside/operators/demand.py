@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.columns import day_type, exact_avg, lift_pct, time_of_day, weather_lift_band
-from kerbside.operators.clean import main_station_weather, zone_names
+from kerbside.operators.clean import add_trip_key, main_station_weather, name_both_ends, zone_names
 from kerbside.operators.joins import is_bounded
 
 SLOT_KEYS = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id")
@@ -153,6 +153,32 @@ BASELINE_COLUMNS = (
 )
 
 
+def zone_pair_baseline(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Normal trips between two zones per month, weekday and hour, game days included.
+
+    ``trips`` are quality-filtered trips without key or zone columns. Repeated
+    records of a trip count once, and days without a trip count as 0 in
+    avg_trip_count. Trips are counted per day on integer keys; only the pairs
+    are named, once for each different listing of their zones.
+    """
+    slot = ("pickup_month", "pickup_day_of_week", "pickup_hour", "pickup_location_id", "dropoff_location_id")
+    daily = add_trip_key(trips).groupBy("pickup_date", *slot).agg(F.countDistinct("trip_id").alias("trips"))
+    pairs = daily.groupBy(*slot).agg(
+        F.sum("trips").alias("trip_count"), F.count(F.lit(1)).alias("observed_days"), F.max("trips").alias("max_trip_count"))
+    # At most 84 rows: a month and a weekday each.
+    calendar = trips.groupBy("pickup_month", "pickup_day_of_week").agg(F.countDistinct("pickup_date").alias("calendar_days"))
+    listings = zones.select("location_id", "borough", "zone_name").distinct()
+    named = name_both_ends(pairs.join(F.broadcast(calendar), ["pickup_month", "pickup_day_of_week"]), listings, ("borough", "zone_name"))
+    return named.select(
+        "pickup_month", "pickup_day_of_week", "pickup_hour",
+        *[F.col(f"{end}_{c}").alias(f"{role}_{c}") for end, role in (("pickup", "origin"), ("dropoff", "destination"))
+          for c in ("location_id", "borough", "zone")],
+        "trip_count", "observed_days", "calendar_days",
+        (F.col("trip_count") / F.col("calendar_days")).alias("avg_trip_count"),
+        (F.col("trip_count") / F.col("observed_days")).alias("avg_observed_trip_count"),
+        "max_trip_count")
+
+
 def baseline_lookup(baseline: DataFrame) -> DataFrame:
     """Slot keys with the baseline mean and p90, ready for a left join."""
     return baseline.select(

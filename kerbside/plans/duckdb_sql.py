@@ -471,6 +471,19 @@ VENUE_ZONE_CATCHMENT_SQL = with_ctes(["clean_zones", "catchment"], "SELECT * FRO
 # --- gold tables ----------------------------------------------------------
 HOURLY_ZONE_DEMAND_SQL = with_ctes(TRIPS + ["hourly"], "SELECT * FROM hourly")
 ZONE_HOUR_DEMAND_BASELINE_SQL = with_ctes(BASELINE, "SELECT * FROM baseline")
+ZONE_PAIR_BASELINE_SQL = with_ctes(TRIPS, """
+    SELECT pickup_month, pickup_day_of_week, pickup_hour,
+           pickup_location_id AS origin_location_id, pickup_borough AS origin_borough, pickup_zone AS origin_zone,
+           dropoff_location_id AS destination_location_id, dropoff_borough AS destination_borough,
+           dropoff_zone AS destination_zone, sum(trips)::BIGINT AS trip_count, count(*) AS observed_days, any_value(calendar_days) AS calendar_days,
+           sum(trips)::DOUBLE / any_value(calendar_days) AS avg_trip_count, sum(trips)::DOUBLE / count(*) AS avg_observed_trip_count,
+           max(trips) AS max_trip_count
+    FROM (SELECT pickup_date, pickup_month, pickup_day_of_week, pickup_hour, pickup_location_id, pickup_borough, pickup_zone,
+                 dropoff_location_id, dropoff_borough, dropoff_zone, count(DISTINCT trip_id) AS trips
+          FROM trips_clean GROUP BY ALL)
+    JOIN (SELECT pickup_month, pickup_day_of_week, count(DISTINCT pickup_date) AS calendar_days
+          FROM trips_clean GROUP BY ALL) USING (pickup_month, pickup_day_of_week)
+    GROUP BY ALL""")
 WEATHER_DEMAND_IMPACT_SQL = with_ctes(IMPACT, "SELECT * FROM weather_demand_impact")
 SPORTS_EVENT_DEMAND_TREND_SQL = with_ctes(TREND, "SELECT * FROM sports_event_demand_trend")
 SPORTS_EVENT_OD_FLOWS_SQL = with_ctes(FLOWS, "SELECT * FROM sports_event_od_flows")

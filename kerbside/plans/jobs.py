@@ -148,6 +148,12 @@ def zone_hour_demand_baseline(spark, data_dir):
     return Tables(spark, data_dir).baseline
 
 
+def zone_pair_baseline(spark, data_dir):
+    """Normal trips between each pair of zones."""
+    t = Tables(spark, data_dir)
+    return demand.zone_pair_baseline(t.filtered_trips, t.zones)
+
+
 def weather_demand_impact(spark, data_dir):
     """Zone-hours against baseline with the day's weather."""
     return Tables(spark, data_dir).impact
