@@ -17,6 +17,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def new_version() -> str:
@@ -86,18 +87,20 @@ class TableStore:
         self.register(name, target, comment)
         return target
 
-    def register(self, name: str, location: str, comment: str | None = None) -> None:
+    def register(self, name: str, location: str, comment: str | None = None, schema: StructType | None = None) -> None:
         """Point the external Parquet table ``name`` at ``location`` (created if missing).
 
         An existing table is re-pointed with ``ALTER TABLE ... SET LOCATION``,
         a single catalog update, so readers see either version whole.  If the
         columns changed, the entry is made anew; the files of an external table
-        stay where they are.
+        stay where they are.  A location without files needs a ``schema``.
         """
         q = self.qualified(table_name_ok(name))
         text = f"'{comment.replace(chr(39), chr(39) * 2)}'" if comment else None
         exists = self.spark.catalog.tableExists(q)
-        if exists and self.spark.table(q).dtypes == self.spark.read.parquet(location).dtypes:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        columns = reader.parquet(location).dtypes
+        if exists and self.spark.table(q).dtypes == columns:
             self.spark.sql(f"ALTER TABLE {q} SET LOCATION '{location}'")
             self.spark.sql(f"REFRESH TABLE {q}")
             if text:
@@ -105,7 +108,8 @@ class TableStore:
             return
         if exists:
             self.spark.sql(f"DROP TABLE {q}")
-        self.spark.sql(f"CREATE TABLE {q} USING parquet LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
+        declared = f"({', '.join(f'`{c}` {kind}' for c, kind in columns)}) " if schema else ""
+        self.spark.sql(f"CREATE TABLE {q} {declared}USING parquet LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
 
     def read(self, name: str) -> DataFrame:
         """Current version of ``name``."""

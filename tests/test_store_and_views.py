@@ -28,6 +28,21 @@ def test_snapshot_reload_sees_file_rewritten_in_place(spark, scratch_dir):
         fh.write('{"event_id": "a", "league": "NBA"}\n{"event_id": "b", "league": "NHL"}\n')
     got = ingest.snapshot_reload(spark, "schedule", src, store, "games")
     assert sorted(r.event_id for r in got.collect()) == ["a", "b"]
+    # Incremental runs go on from the reloaded table.
+    with open(os.path.join(src, "more.jsonl"), "w") as fh:
+        fh.write('{"event_id": "c", "league": "MLB"}\n')
+    for _ in range(2):
+        got = ingest.ingest_table(spark, "schedule", src, store, "games")
+        assert sorted(r.event_id for r in got.collect()) == ["a", "b", "c"]
+
+
+def test_ingested_table_is_registered_before_its_first_file(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    assert ingest.ingest_table(spark, "weather", os.path.join(scratch_dir, "landing"), store, "weather").count() == 0
+    with open(os.path.join(scratch_dir, "landing", "a.jsonl"), "w") as fh:
+        fh.write('{"date": "2024-01-01", "station": "S", "datatype": "PRCP", "value": 1.5}\n')
+    ingest.ingest_table(spark, "weather", os.path.join(scratch_dir, "landing"), store, "weather")
+    assert [r.value for r in spark.table(store.qualified("weather")).collect()] == [1.5]
 
 
 def test_publish_views_registers_every_view(spark, sf0001):
