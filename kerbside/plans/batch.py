@@ -55,9 +55,10 @@ def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
     weather = put("weather_daily", clean.weather_daily(raw["weather_obs"]))
     events = put("sports_events", clean.sports_events(raw["game_schedule"]))
     catchment = put("venue_zone_catchment", clean.venue_zone_catchment(raw["venue_catchment"], zones))
-    # Task 3: hourly demand (stored once) and the baseline.
-    hourly = put("hourly_zone_demand", demand.hourly_zone_demand(trips))
-    baseline = put("zone_hour_demand_baseline", demand.zone_hour_demand_baseline(trips))
+    # Task 3: trips are summed by hour once; hourly demand and the baseline both read those sums.
+    sums = put("hourly_sums", demand.hourly_sums(trips))
+    hourly = put("hourly_zone_demand", demand.hourly_zone_demand(trips, sums))
+    baseline = put("zone_hour_demand_baseline", demand.zone_hour_demand_baseline(trips, sums))
     # Task 4: analyses over the stored tables.
     put("weather_demand_impact", demand.weather_demand_impact(hourly, weather, baseline))
     put("sports_event_demand_trend", games.sports_event_demand_trend(trips, events, catchment, baseline))
