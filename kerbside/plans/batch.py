@@ -1,7 +1,7 @@
 """Daily batch refresh and storage reports.
 
-``daily_batch_refresh`` runs the four daily tasks in order (curate, then
-baseline, then impact and game analyses), each task reading the stored
+``ingest_landed`` and ``daily_batch_refresh`` run the daily tasks in order (ingest,
+curate, baseline, then impact and game analyses), each task reading the stored
 output of the one before it, so a failed task can be re-run alone and
 downstream tasks never recompute upstream plans.  Stored tables also cut
 the query lineage between tasks.
@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.operators import clean, demand, games
-from kerbside.plans.reports import row_counts
+from kerbside.plans.reports import row_counts, trips_per_month_file
 from kerbside.plans.store import TableStore
+from kerbside.streaming.ingest import ingest_table
+from kerbside.streaming.trip_files import load_trip_files
 
 COMMENTS = {
     "clean_zones": "Curated taxi zone dimension with airport and Manhattan flags.",
@@ -32,6 +34,39 @@ COMMENTS = {
 }
 
 
+# Landed file kind of each raw table that the daily run ingests besides trips.
+LANDED = {"taxi_zones": "zones", "weather_obs": "weather", "game_schedule": "schedule"}
+
+
+def ingest_landed(spark: SparkSession, landing: dict, store: TableStore) -> dict:
+    """Task 1 of the daily run: land new files in the raw tables and return these.
+
+    ``landing`` maps taxi_trips, taxi_zones, weather_obs and game_schedule to
+    their landing folders.
+    """
+    raw = {name: ingest_table(spark, kind, landing[name], store, f"raw_{name}") for name, kind in LANDED.items()}
+    return raw | {"taxi_trips": load_trip_files(spark, landing["taxi_trips"], store, "raw_taxi_trips")}
+
+
+def backfill_trip_history(spark: SparkSession, landing_dir: str, zones: DataFrame, store: TableStore,
+                          as_of: dt.datetime | None = None) -> DataFrame:
+    """Load every monthly trip file not yet loaded, rebuild the curated trips, and account for each month's rows.
+
+    ``zones`` is the curated zone dimension.
+    """
+    as_of = as_of or dt.datetime.now()
+    raw = load_trip_files(spark, landing_dir, store, "raw_taxi_trips")
+    store.overwrite("trips_clean", clean.trips_clean(raw, zones, as_of), COMMENTS["trips_clean"])
+    return trips_per_month_file(clean.standardize_trips(raw, keyed=False), as_of)
+
+
+def quarantine_trips(raw_trips: DataFrame, store: TableStore, as_of: dt.datetime | None = None) -> DataFrame:
+    """Store the raw trips that fail the quality checks, with their reasons, for inspection and reloading."""
+    store.overwrite("quarantined_trips", clean.rejected_trips(raw_trips, as_of or dt.datetime.now()),
+                    "Raw trips that fail the quality checks, with their reasons.")
+    return store.read("quarantined_trips")
+
+
 def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
                         as_of: dt.datetime | None = None) -> DataFrame:
     """Rebuild every curated and gold table; returns their row counts.

@@ -484,6 +484,34 @@ ZONE_PAIR_BASELINE_SQL = with_ctes(TRIPS, """
     JOIN (SELECT pickup_month, pickup_day_of_week, count(DISTINCT pickup_date) AS calendar_days
           FROM trips_clean GROUP BY ALL) USING (pickup_month, pickup_day_of_week)
     GROUP BY ALL""")
+FLEET_STAGING_PLAN_SQL = with_ctes(["std_base", "std"], f"""
+    , trips AS (SELECT trip_id, any_value(date_trunc('second', pickup_ts)) AS pickup_ts, any_value(pickup_location_id) AS pickup_id,
+                       any_value(date_trunc('second', dropoff_ts)) AS dropoff_ts, any_value(dropoff_location_id) AS dropoff_id
+                FROM std WHERE {TRIP_FILTER} GROUP BY trip_id),
+    events AS (SELECT pickup_ts AS ts, pickup_id AS location_id, 1 AS taken FROM trips
+               UNION ALL SELECT dropoff_ts, dropoff_id, -1 FROM trips),
+    running AS (SELECT *, sum(taken) OVER (PARTITION BY ts::DATE, location_id ORDER BY ts, taken
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS missing FROM events)
+    SELECT ts::DATE AS service_date, location_id, count(*) FILTER (taken = 1) AS pickups, count(*) FILTER (taken = -1) AS dropoffs,
+           greatest(max(missing), 0)::BIGINT AS vehicles_needed, (-sum(taken))::BIGINT AS closing_surplus
+    FROM running GROUP BY ALL""")
+QUARANTINE_TRIPS_SQL = """
+    SELECT * FROM (
+        SELECT *, concat_ws(',',
+            CASE WHEN tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL THEN 'missing_time' END,
+            CASE WHEN PULocationID IS NULL OR DOLocationID IS NULL THEN 'missing_zone' END,
+            CASE WHEN tpep_pickup_datetime < '2020-01-01' OR tpep_pickup_datetime >= '2025-02-01' THEN 'pickup_out_of_range' END,
+            CASE WHEN tpep_dropoff_datetime <= tpep_pickup_datetime THEN 'not_after_pickup' END,
+            CASE WHEN date_trunc('second', tpep_dropoff_datetime) - date_trunc('second', tpep_pickup_datetime)
+                      NOT BETWEEN INTERVAL 1 MINUTE AND INTERVAL 240 MINUTE THEN 'duration' END,
+            CASE WHEN trip_distance IS NULL OR trip_distance <= 0 THEN 'distance' END,
+            CASE WHEN total_amount IS NULL OR total_amount < 0 THEN 'amount' END) AS reject_reasons
+        FROM taxi_trips) WHERE reject_reasons <> ''"""
+BACKFILL_TRIP_HISTORY_SQL = with_ctes(["std_base", "std"], f"""
+    SELECT _source_year AS year, _source_month AS month, count(*) AS landed_rows, count(*) FILTER ({TRIP_FILTER}) AS kept_rows,
+           count(*) - count(*) FILTER ({TRIP_FILTER}) AS rejected_rows,
+           (sum(passenger_count) FILTER ({TRIP_FILTER}))::BIGINT AS passengers, sum(total_amount) FILTER ({TRIP_FILTER}) AS revenue
+    FROM std GROUP BY ALL""")
 WEATHER_DEMAND_IMPACT_SQL = with_ctes(IMPACT, "SELECT * FROM weather_demand_impact")
 SPORTS_EVENT_DEMAND_TREND_SQL = with_ctes(TREND, "SELECT * FROM sports_event_demand_trend")
 SPORTS_EVENT_OD_FLOWS_SQL = with_ctes(FLOWS, "SELECT * FROM sports_event_od_flows")

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import config
-from kerbside.operators import clean, demand, games, live
+from kerbside.operators import clean, demand, games, live, planning
 from kerbside.plans import questions, reports, views
 from kerbside.sources import feeds, landed
 from kerbside.sources.raw import RawTables
@@ -154,6 +154,25 @@ def zone_pair_baseline(spark, data_dir):
     return demand.zone_pair_baseline(t.filtered_trips, t.zones)
 
 
+def forecast_zone_demand(spark, data_dir):
+    """Expected pickups per zone and hour of the last whole month before the batch clock."""
+    t = Tables(spark, data_dir)
+    month = (t.batch_as_of - dt.timedelta(days=1)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    return planning.forecast_zone_demand(t.filtered_trips, month)
+
+
+def fleet_staging_plan(spark, data_dir):
+    """Vehicles that each zone needs at the start of each day."""
+    t = Tables(spark, data_dir)
+    return planning.fleet_staging_plan(clean.filter_trips(t.standardized_trips, t.batch_as_of))
+
+
+def quarantine_trips(spark, data_dir):
+    """Raw trips that fail the quality checks, with their reasons."""
+    t = Tables(spark, data_dir)
+    return clean.rejected_trips(t.raw.taxi_trips, t.batch_as_of)
+
+
 def weather_demand_impact(spark, data_dir):
     """Zone-hours against baseline with the day's weather."""
     return Tables(spark, data_dir).impact

@@ -49,6 +49,16 @@ def zones_by_borough(zones: DataFrame) -> DataFrame:
             .orderBy(*asc("borough", "service_zone")))
 
 
+def trips_per_month_file(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
+    """Per landed month: rows, how many the quality filters keep and reject, and the kept trips' passengers and revenue."""
+    kept = trip_quality(as_of)
+    g = standardized.groupBy(F.col("_source_year").alias("year"), F.col("_source_month").alias("month")).agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.count_if(kept).alias("kept_rows"),
+        F.sum(F.when(kept, F.col("passenger_count"))).alias("passengers"), F.sum(F.when(kept, F.col("total_amount"))).alias("revenue"))
+    return g.select("year", "month", "landed_rows", "kept_rows", (F.col("landed_rows") - F.col("kept_rows")).alias("rejected_rows"),
+                    "passengers", "revenue")
+
+
 def trip_retention(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
     """How many standardized trips the quality filters keep and drop (one pass)."""
     g = standardized.agg(F.count(F.lit(1)).alias("raw_trip_count"),

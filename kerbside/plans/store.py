@@ -38,6 +38,16 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def promote(spark: SparkSession, staging: str, target: str) -> str:
+    """Move a finished folder to its place in one rename."""
+    fs, src = _fs(spark, staging)
+    _, dst = _fs(spark, target)
+    fs.mkdirs(dst.getParent())
+    if not fs.rename(src, dst):
+        raise RuntimeError(f"could not promote {staging}")
+    return target
+
+
 def list_versions(spark: SparkSession, root: str) -> list:
     """Published version folders under ``root``, oldest first."""
     fs, hpath = _fs(spark, root)
@@ -87,13 +97,15 @@ class TableStore:
         self.register(name, target, comment)
         return target
 
-    def register(self, name: str, location: str, comment: str | None = None, schema: StructType | None = None) -> None:
+    def register(self, name: str, location: str, comment: str | None = None, schema: StructType | None = None,
+                 nested: bool = False) -> None:
         """Point the external Parquet table ``name`` at ``location`` (created if missing).
 
         An existing table is re-pointed with ``ALTER TABLE ... SET LOCATION``,
         a single catalog update, so readers see either version whole.  If the
         columns changed, the entry is made anew; the files of an external table
-        stay where they are.  A location without files needs a ``schema``.
+        stay where they are.  A location without files needs a ``schema``; ``nested``
+        also reads the files in its subfolders.
         """
         q = self.qualified(table_name_ok(name))
         text = f"'{comment.replace(chr(39), chr(39) * 2)}'" if comment else None
@@ -109,7 +121,8 @@ class TableStore:
         if exists:
             self.spark.sql(f"DROP TABLE {q}")
         declared = f"({', '.join(f'`{c}` {kind}' for c, kind in columns)}) " if schema else ""
-        self.spark.sql(f"CREATE TABLE {q} {declared}USING parquet LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
+        options = "OPTIONS (recursiveFileLookup 'true') " if nested else ""
+        self.spark.sql(f"CREATE TABLE {q} {declared}USING parquet {options}LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
 
     def read(self, name: str) -> DataFrame:
         """Current version of ``name``."""
@@ -133,8 +146,4 @@ def publish_checked(df: DataFrame, root: str, fmt: str = "json") -> str:
     df.coalesce(1).write.mode("errorifexists").format(fmt).save(staging)
     if spark.read.format(fmt).load(staging).isEmpty():
         raise EmptyPublishError(f"refusing to publish an empty result from {staging}")
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, os.path.join(root, version))
-    if not fs.rename(src, dst):
-        raise RuntimeError(f"could not promote {staging}")
-    return os.path.join(root, version)
+    return promote(spark, staging, os.path.join(root, version))
