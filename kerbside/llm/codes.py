@@ -62,7 +62,8 @@ def nearest_codes(codes: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         flips = F.array(*(F.lit(sum(1 << b for b in bits)) for bits in combinations(range(SEGMENT_BITS), radius)))
         looked = open_.select("asked", F.explode(F.sequence(F.lit(0), F.lit(SEGMENTS - 1))).alias("segment"))
         looked = looked.select("asked", "segment", F.explode(flips).alias("flip")).withColumn("value", segment(F.col("asked"), F.col("segment")).bitwiseXOR(F.col("flip")))
-        found = looked.join(index, ["segment", "value"]).select("asked", "code", "smallest", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance")).distinct()
+        # The planner takes a query's flipped values for one row, so it must not broadcast them.
+        found = looked.hint("merge").join(index, ["segment", "value"]).select("asked", "code", "smallest", F.bit_count(F.col("asked").bitwiseXOR(F.col("code"))).alias("distance")).distinct()
         best = found if best is None else found.union(best.join(open_, "asked", "left_semi")).distinct()
         best = stored(best.withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= wanted).drop("place"))
         covered = best.groupBy("asked").agg(F.count("*").alias("n"), F.max("distance").alias("last")).where((F.col("n") == wanted) & (F.col("last") < SEGMENTS * (radius + 1)))
