@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -41,6 +42,8 @@ APART_NAMES = frozenset(
 )
 #: These are apart unless they head the article itself.
 HEADS = frozenset("header masthead".split())
+#: Names of these tell the layout of a page, not what they are.
+WHOLE = frozenset("html body main article".split())
 
 
 class Block(NamedTuple):
@@ -51,16 +54,61 @@ class Block(NamedTuple):
     text: str
 
 
+class Named(NamedTuple):
+    """An element that its names may set apart: its label, and the number of the named one around it or -1."""
+
+    label: str
+    around: int
+
+
+def without_named(found: list[Block], places: list[tuple[int, int]], named: list[Named], free: set[int]) -> list[Block]:
+    """The blocks that no name sets apart. Places are each block's innermost named element (or -1) and its region.
+
+    A region is an article, or what is marked as main, or the rest (0); free ones
+    aren't within named elements. A name like with-sidebar can also tell the layout
+    of what holds the text. So named elements with more than half of a region that
+    matters stay, with all of the same label. The free regions that are the most
+    surely main matter. So do the first and the longest of the others that are
+    longer; the rest may be comments, which can be articles too.
+    """
+    sizes, loose, main = Counter(), Counter(), {}
+    held = [Counter() for _ in range(len(named) + 1)]
+    for block, (name, region) in zip(found, places):
+        sizes[region] += len(block.text)
+        loose[region] += len(block.text) if name < 0 or region else 0
+        held[name][region] += len(block.text)
+        main[region] = block.main
+    most = max((main[x] for x in sizes if x in free), default=0)
+    matter = {x for x in sizes if x in free and main[x] == most}
+    enough = sum(loose[x] for x in matter)
+    if others := [x for x in sizes if main[x] and x not in free and sizes[x] > enough]:
+        matter |= {others[0], max(others, key=sizes.__getitem__)}
+    layout = set()
+    for i in range(len(named) - 1, -1, -1):
+        if any(2 * size > sizes[x] for x, size in held[i].items() if x in matter):
+            layout.add(named[i].label)
+        if named[i].around >= 0:
+            held[named[i].around].update(held[i])
+    apart: list[bool] = []
+    for x in named:
+        apart.append(x.label not in layout or x.around >= 0 and apart[x.around])
+    return [x for x, (name, _) in zip(found, places) if name < 0 or not apart[name]]
+
+
 def blocks(page: str) -> list[Block]:
     """All text of a page by blocks, without what its elements or their names set apart."""
     found: list[Block] = []
     parts: list[str] = []
-    # Each open element: tag, label for the path or None, apart, main.
-    open_: list[tuple[str, str | None, bool, int]] = []
+    places: list[tuple[int, int]] = []
+    named: list[Named] = []
+    regions, free = 1, {0}
+    # Each open element: tag, label for the path or None, apart, main, innermost named element, region.
+    open_: list[tuple[str, str | None, bool, int, int, int]] = []
 
     def end_block() -> None:
         if text := " ".join(html.unescape("".join(parts)).split()):
             found.append(Block(tuple(x[1] for x in open_[-DEPTH:] if x[1]), open_[-1][3] if open_ else 0, text))
+            places.append(open_[-1][4:] if open_ else (-1, 0))
         parts.clear()
 
     def close(down_to: int) -> None:
@@ -97,14 +145,21 @@ def blocks(page: str) -> list[Block]:
                 close(at)
             end_block()
         names = {x for m in NAMES.finditer(rest) for x in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if rest else set()
-        apart, main = open_[-1][2:] if open_ else (False, 0)
-        apart = apart or tag in APART or bool(names & APART_NAMES) or bool(HIDDEN.search(rest)) or not main and (tag in HEADS or bool(names & HEADS))
-        main = 2 if tag == "article" else max(main, 1) if tag == "main" or "main" in names else main
-        open_.append((tag, None if tag in INLINE else f"{tag}.{'.'.join(sorted(names))}", apart, main))
+        apart, outer, name, region = open_[-1][2:] if open_ else (False, 0, -1, 0)
+        apart = apart or tag in APART or bool(HIDDEN.search(rest)) or not outer and tag in HEADS
+        label = f"{tag}.{'.'.join(sorted(names))}"
+        if not apart and tag not in WHOLE and (names & APART_NAMES or not outer and names & HEADS):
+            named.append(Named(label, name))
+            name = len(named) - 1
+        main = 2 if tag == "article" else max(outer, 1) if tag == "main" or "main" in names else outer
+        if main > outer:
+            region, regions = regions, regions + 1
+            free |= {region} if name < 0 else set()
+        open_.append((tag, None if tag in INLINE else label, apart, main, name, region))
     if not (open_ and open_[-1][2]):
         parts.append(page[place:])
     end_block()
-    return found
+    return without_named(found, places, named, free) if named else found
 
 
 class Tree(dict):

@@ -18,6 +18,20 @@ def test_odd_markup():
     assert main_text("<div>" * 3000 + "x" * 100_000, ("div.>p.", frozenset())) == "x" * 100_000
 
 
+def test_names_of_the_layout():
+    for page in (
+        '<body class="has-sidebar"><p>Story</p></body>',
+        '<body class="fixed-header"><div class="content with-sidebar"><p>Story</p></div><div class="sidebar">See</div></body>',
+        '<div class="content with-sidebar"><article>Story</article></div><div id="comments"><article>Yes</article></div>',
+        '<article class="post comments-open"><div class="entry no-ads">Story</div><div class="share">Send</div></article>',
+        '<article>Story</article><div id="comments"><article>Yes</article><article>No</article><article>So</article></div>',
+        '<main class="menu-open"><p>Story</p></main><div class="related"><article>More</article></div>',
+        '<div class="page menu-open"><div class="menu">All</div><main><p>Story</p></main></div>',
+    ):
+        assert main_text(page) == "Story", page
+    assert main_text("<div class=menu>" * 3000 + "x") == "x"
+
+
 def test_tree_matching():
     page = Tree.of([("body", "div.a", "p"), ("body", "div.a", "ul"), ("body", "footer")])
     other = Tree.of([("body", "nav"), ("body", "div.b", "p"), ("body", "footer")])
