@@ -16,8 +16,10 @@ from xxhash import xxh64_intdigest
 
 from kerbside.llm.common import stored
 
-#: A host needs so many pages before what they all have in one place counts as template.
+#: What is the same in one place counts as template from so many different pages on.
 LEAST_PAGES = 10
+#: These must also be such a share of the host's different pages.
+LEAST_SHARE = 0.05
 #: A path has so many of the innermost elements at most.
 DEPTH = 100
 MARKUP = re.compile(
@@ -229,38 +231,42 @@ def host(url: Column) -> Column:
 def wrappers(pages: DataFrame) -> DataFrame:
     """For each host with pages enough: a reference page's paths, and those whose text never varies.
 
-    Every page's tree is aligned with the reference, the host's most frequent shape.
-    What is kept of a path is its smallest and largest text hash and a count, so a
-    host of any size is summed up before rows move.
+    Pages with the same text count once. Every page's tree is aligned with the
+    reference, the host's most frequent shape. What is kept of a path is its smallest
+    and largest text hash, so a host of any size is summed up before rows move.
     """
     by_host = pages.select(host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple, list[int]] = {}
+            rows = []
             for name, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-                found = blocks(page)
-                paths, counted = shape(found), set()
-                for x in found:
-                    path, text = ">".join(x.path), xxh64_intdigest(x.text) >> 1
-                    low, high, n = seen.get((name, paths, path), (text, text, 0))
-                    seen[name, paths, path] = [min(low, text), max(high, text), n + (path not in counted)]
-                    counted.add(path)
-            columns = [*zip(*seen), *zip(*seen.values())] or [[]] * 6
-            kinds = [pa.string()] * 3 + [pa.int64()] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["host", "paths", "path", "low", "high", "pages"])
-
-    parts = by_host.mapInArrow(summed, "host string, paths string, path string, low long, high long, pages long")
-    parts = stored(parts.groupBy("host", "paths", "path").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages")))
-    references = parts.groupBy(F.col("host").alias("of")).agg(F.max(F.struct("pages", "paths"))["paths"].alias("reference"))
+                if found := blocks(page):
+                    hashes: dict[tuple[str, ...], list[int]] = {}
+                    for x in found:
+                        hashes.setdefault(x.path, []).append(xxh64_intdigest(x.text) >> 1)
+                    whole = xxh64_intdigest("\n".join(x.text for x in found)) >> 1
+                    rows.append((name, whole, shape(found), [min(x) for x in hashes.values()], [max(x) for x in hashes.values()]))
+            kinds = [pa.string(), pa.int64(), pa.string(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            columns = [*zip(*rows)] or [[]] * 5
+            yield pa.RecordBatch.from_arrays([pa.array(x, k) for x, k in zip(columns, kinds)], ["host", "whole", "paths", "low", "high"])
+
+    read = by_host.mapInArrow(summed, "host string, whole long, paths string, low array<long>, high array<long>")
+    different = read.groupBy("host", "whole").agg(F.min(F.struct("paths", "low", "high")).alias("page")).select("host", "page.*")
+    by_path = different.select("host", "paths", F.inline(F.arrays_zip(F.split("paths", "\n").alias("path"), "low", "high")).alias("path", "low", "high"))
+    parts = stored(by_path.groupBy("host", "paths", "path").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("pages")))
+    # Each shape has one first path, on all of its pages.
+    first = F.when(F.col("path") == F.substring_index("paths", "\n", 1), F.col("pages"))
+    references = parts.groupBy(F.col("host").alias("of")).agg(F.max(F.struct("pages", "paths"))["paths"].alias("reference"), F.sum(first).alias("all_pages"))
 
     @F.arrow_udf("string")
     def slot(paths: pa.Array, path: pa.Array, reference: pa.Array) -> pa.Array:
         return pa.array([slots(a, b).get(p) for a, p, b in zip(paths.to_pylist(), path.to_pylist(), reference.to_pylist())], pa.string())
 
     aligned = parts.join(references, F.col("host") == F.col("of")).withColumn("slot", slot("paths", "path", "reference"))
-    constant = aligned.groupBy("host", "reference", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
-    constant = constant.where((F.col("low") == F.col("high")) & (F.col("pages") >= LEAST_PAGES) & F.col("slot").isNotNull())
+    constant = aligned.groupBy("host", "reference", "all_pages", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
+    enough = F.col("pages") >= F.greatest(F.lit(LEAST_PAGES), F.col("all_pages") * LEAST_SHARE)
+    constant = constant.where((F.col("low") == F.col("high")) & enough & F.col("slot").isNotNull())
     return stored(constant.groupBy("host", "reference").agg(F.sort_array(F.collect_set("slot")).alias("constant")))
 
 

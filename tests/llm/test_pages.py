@@ -47,3 +47,11 @@ def test_template_of_a_host(spark):
     want = [(i, f"Story {i}") for i in (*range(12), 3)] + [(50, "Story All rights reserved"), (51, "x"), (52, ""), (53, "")]
     assert got == sorted(want)
     assert extract_text(table.limit(0)).count() == 0
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    page = "<p>Story {}</p>{}<div>All rights reserved</div>"
+    rows = [(i, "http://a.example/", page.format(i, "")) for i in range(12)]
+    rows += [(20 + i, f"http://a.example/{i}", f"<!-- {i} -->" + page.format("x", "<blockquote>Quoted</blockquote>")) for i in range(15)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i}" for i in range(12)}, **{20 + i: "Story x Quoted" for i in range(15)}}
