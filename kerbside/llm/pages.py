@@ -17,7 +17,7 @@ from xxhash import xxh64_intdigest
 from kerbside.llm.common import stored
 
 #: What is the same in one place counts as template from so many different pages on.
-LEAST_PAGES = 10
+LEAST_PAGES = 2
 #: These must also be such a share of the host's different pages.
 LEAST_SHARE = 0.05
 #: A path has so many of the innermost elements at most.
@@ -204,9 +204,17 @@ def matched(one: Tree, other: Tree) -> tuple[int, dict[tuple[str, ...], tuple[st
 
 @lru_cache(maxsize=4096)
 def slots(paths: str, reference: str) -> dict[str, str]:
-    """Which path of a host's reference page each path of a page stands for."""
+    """Which path of a host's reference page each path of a page stands for.
+
+    What the reference lacks stands for itself, below the last element that both have.
+    """
     split = lambda x: [tuple(p.split(">")) for p in x.split("\n")]
-    return {">".join(a): ">".join(b) for a, b in matched(Tree.of(split(paths)), Tree.of(split(reference)))[1].items()}
+    pairs = {(): ()} | matched(Tree.of(split(paths)), Tree.of(split(reference)))[1]
+    found = {}
+    for path in split(paths):
+        both = next(n for n in range(len(path), -1, -1) if path[:n] in pairs)
+        found[">".join(path)] = ">".join([*pairs[path[:both]], *(f"+{x}" for x in path[both:])])
+    return found
 
 
 def shape(found: list[Block]) -> str:
@@ -219,7 +227,7 @@ def main_text(page: str, wrapper: tuple[str, frozenset[str]] | None = None) -> s
     found = blocks(page)
     if wrapper and found:
         slot = slots(shape(found), wrapper[0])
-        found = [x for x in found if slot.get(">".join(x.path)) not in wrapper[1]] or found
+        found = [x for x in found if slot[">".join(x.path)] not in wrapper[1]] or found
     most = max((x.main for x in found), default=0)
     return " ".join(x.text for x in found if x.main == most)
 
@@ -229,7 +237,7 @@ def host(url: Column) -> Column:
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
-    """For each host with pages enough: a reference page's paths, and those whose text never varies.
+    """For each host with different pages: a reference page's paths, and the slots whose text never varies.
 
     Pages with the same text count once. Every page's tree is aligned with the
     reference, the host's most frequent shape. What is kept of a path is its smallest
@@ -261,12 +269,12 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def slot(paths: pa.Array, path: pa.Array, reference: pa.Array) -> pa.Array:
-        return pa.array([slots(a, b).get(p) for a, p, b in zip(paths.to_pylist(), path.to_pylist(), reference.to_pylist())], pa.string())
+        return pa.array([slots(a, b)[p] for a, p, b in zip(paths.to_pylist(), path.to_pylist(), reference.to_pylist())], pa.string())
 
     aligned = parts.join(references, F.col("host") == F.col("of")).withColumn("slot", slot("paths", "path", "reference"))
     constant = aligned.groupBy("host", "reference", "all_pages", "slot").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
     enough = F.col("pages") >= F.greatest(F.lit(LEAST_PAGES), F.col("all_pages") * LEAST_SHARE)
-    constant = constant.where((F.col("low") == F.col("high")) & enough & F.col("slot").isNotNull())
+    constant = constant.where((F.col("low") == F.col("high")) & enough)
     return stored(constant.groupBy("host", "reference").agg(F.sort_array(F.collect_set("slot")).alias("constant")))
 
 

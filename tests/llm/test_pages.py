@@ -55,3 +55,11 @@ def test_copies_of_a_page_are_no_template(spark):
     rows += [(20 + i, f"http://a.example/{i}", f"<!-- {i} -->" + page.format("x", "<blockquote>Quoted</blockquote>")) for i in range(15)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {**{i: f"Story {i}" for i in range(12)}, **{20 + i: "Story x Quoted" for i in range(15)}}
+
+
+def test_small_hosts_and_rare_layouts(spark):
+    rows = [(i, "http://a.example/", f"<p>Story {i}</p><div>All rights reserved</div>") for i in range(2)]
+    rows += [(10 + i, "http://b.example/", f"<p>Story {i}</p><div>All rights reserved</div>") for i in range(12)]
+    rows += [(30 + i, "http://b.example/", f"<section><h2>Printed</h2><p>Story {i}</p></section>") for i in range(3)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Story {i % 10 if i < 20 else i - 10 if i < 30 else i - 30}" for i, *_ in rows}
