@@ -79,7 +79,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     there are.
     """
     whole = F.col("vector").isNotNull() & F.exists("vector", lambda x: x != 0) & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(whole & F.col("id").isNotNull()).select("id", "vector", F.coalesce(is_query, F.lit(False)).alias("asks"))
+    usable = vectors.where(whole & F.col("id").isNotNull()).select("id", "vector", F.coalesce(is_query, F.lit(False)).alias("asks")).distinct()
     counts = usable.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
     blocks = 1 + counts["rows"] // CANDIDATE_ROWS
     query_blocks = 1 + counts["queries"] // QUERY_ROWS

@@ -28,6 +28,13 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert nearest_vectors(table.where("id < 3"), F.col("id") == 0).count() == 2
 
 
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [1.0, 1 + i / 100]) for i in range(30)]
+    table = spark.createDataFrame(rows + [rows[29]] * 20 + [rows[0]] * 3, "id long, vector array<float>")
+    got = sorted((r.rank, r.id) for r in nearest_vectors(table, F.col("id") == 0, k=5).collect())
+    assert got == [(1, 29), (2, 28), (3, 27), (4, 26), (5, 25)]
+
+
 def test_codes_match_brute_force(spark):
     random = np.random.default_rng(5)
     codes = random.integers(-(2**63), 2**63 - 1, 40).tolist()
