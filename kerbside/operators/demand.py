@@ -109,6 +109,26 @@ def hourly_zone_demand(trips_clean: DataFrame, sums: DataFrame | None = None) ->
     return _means(sums, HOURLY_KEYS + ZONE_ATTRS, rollup=True).select(*HOURLY_COLUMNS)
 
 
+HOUR_OF_ZONE = ("pickup_date", "pickup_hour", "pickup_location_id", "pickup_borough", "pickup_zone")
+
+
+def changed_hours(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Zone-hours that differ between two states of :func:`hourly_zone_demand`, with both figures.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; amounts count as equal up to half a cent.
+    """
+    figures = (("trip_count", "trip_count"), ("total_revenue_amount", "revenue_amount"))
+    sides = [df.select(*HOUR_OF_ZONE, *[F.col(c).alias(f"{side}_{name}") for c, name in figures]).alias(side) for side, df in (("old", old), ("new", new))]
+    same = [F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")) for c in HOUR_OF_ZONE]
+    both = sides[0].join(sides[1], same, "full")
+    was, now = F.col("old_trip_count").isNotNull(), F.col("new_trip_count").isNotNull()
+    differs = (F.col("old_trip_count") != F.col("new_trip_count")) | ~(F.abs(F.col("new_revenue_amount") - F.col("old_revenue_amount")) <= 0.005)
+    change = F.when(~was, "added").when(~now, "removed").when(differs, "changed")
+    return both.select(
+        *[F.when(now, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in HOUR_OF_ZONE], change.alias("change"),
+        "old_trip_count", "new_trip_count", "old_revenue_amount", "new_revenue_amount").where("change IS NOT NULL")
+
+
 def zone_hour_demand_baseline(trips_clean: DataFrame, sums: DataFrame | None = None) -> DataFrame:
     """Normal demand per slot (month, weekday, hour, zone) from hourly counts.
 

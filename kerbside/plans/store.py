@@ -124,6 +124,50 @@ class TableStore:
         options = "OPTIONS (recursiveFileLookup 'true') " if nested else ""
         self.spark.sql(f"CREATE TABLE {q} {declared}USING parquet {options}LOCATION '{location}'" + (f" COMMENT {text}" if text else ""))
 
+    def replace_parts(self, name: str, df: DataFrame, by: str, parts: list[str], comment: str | None = None) -> None:
+        """Write some parts of a table anew; a part is the rows with one value of the text column ``by``.
+
+        ``df`` holds the new rows of all ``parts``.  Each part is switched to its new
+        folder by one catalog update, and a part without rows becomes empty.  The
+        other parts keep their files, and the old files of the replaced ones stay too.
+        """
+        self.restore_parts(name, by, df)
+        version = os.path.join(self.path(name), new_version())
+        df.write.partitionBy(by).parquet(version)
+        self._point_parts(name, by, {part: make_folder(self.spark, f"{version}/{by}={part}") for part in parts})
+        if comment:
+            self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{comment.replace(chr(39), chr(39) * 2)}'")
+
+    def restore_parts(self, name: str, by: str, like: DataFrame) -> None:
+        """Make the catalog entry of a table in parts if there is none, over the newest files of each part."""
+        q = self.qualified(table_name_ok(name))
+        if self.spark.catalog.tableExists(q):
+            return
+        columns = ", ".join(f"`{c}` {kind}" for c, kind in like.dtypes if c != by)
+        root = make_folder(self.spark, os.path.join(self.path(name), "parts"))
+        self.spark.sql(f"CREATE TABLE {q} ({columns}, `{by}` string) USING parquet PARTITIONED BY (`{by}`) LOCATION '{root}'")
+        found = {}
+        for version in list_versions(self.spark, self.path(name)):
+            fs, folder = _fs(self.spark, os.path.join(self.path(name), version))
+            names = [status.getPath().getName() for status in fs.listStatus(folder)]
+            if "_SUCCESS" in names:
+                found |= {n.partition("=")[2]: f"{folder.toString()}/{n}" for n in names if n.startswith(f"{by}=")}
+        self._point_parts(name, by, found)
+
+    def _point_parts(self, name: str, by: str, folders: dict[str, str]) -> None:
+        q = self.qualified(name)
+        for part, folder in folders.items():
+            self.spark.sql(f"ALTER TABLE {q} ADD IF NOT EXISTS PARTITION (`{by}` = '{part}') LOCATION '{folder}'")
+            self.spark.sql(f"ALTER TABLE {q} PARTITION (`{by}` = '{part}') SET LOCATION '{folder}'")
+        self.spark.sql(f"REFRESH TABLE {q}")
+
+    def parts(self, name: str) -> set[str]:
+        """The values that a table in parts has a folder for."""
+        return {row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()}
+
+    def has(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(name))
+
     def read(self, name: str) -> DataFrame:
         """Current version of ``name``."""
         return self.spark.read.table(self.qualified(name))
