@@ -7,6 +7,7 @@ gathered here so that jobs stay pure functions of their inputs.
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass
 
 # City time zone used to turn schedule instants into wall-clock times.
@@ -15,11 +16,6 @@ CITY_TIME_ZONE = "America/New_York"
 # Earliest pickup or game start accepted by the curated tables.
 HISTORY_START = dt.datetime(2020, 1, 1)
 
-# Default clocks: batch jobs accept pickups before the first day of the month
-# after BATCH_AS_OF; live jobs score the lookback that ends at LIVE_AS_OF.
-BATCH_AS_OF = dt.datetime(2025, 1, 1)
-LIVE_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
-
 # Zone names that mark an airport zone (exact, case-sensitive).
 AIRPORT_ZONE_NAMES = ("JFK Airport", "LaGuardia Airport", "Newark Airport")
 
@@ -88,10 +84,6 @@ LIVE_LOOKBACK_HOURS = 24
 LIVE_WINDOW_MINUTES = 15
 
 
-# Clock of the schedule reports: games of later years are left out.
-SCHEDULE_AS_OF = dt.date(2025, 12, 31)
-
-
 @dataclass(frozen=True)
 class Thresholds:
     """Band thresholds used by the impact, game and live jobs."""
@@ -109,6 +101,12 @@ class Thresholds:
 THRESHOLDS = Thresholds()
 
 
+def now() -> dt.datetime:
+    """The clock of every job without one of its own: the wall-clock time in KERBSIDE_AS_OF, to replay a day, or else the current time."""
+    replayed = os.environ.get("KERBSIDE_AS_OF")
+    return dt.datetime.fromisoformat(replayed) if replayed else dt.datetime.now()
+
+
 def first_of_next_month(as_of: dt.datetime) -> dt.datetime:
     """Midnight of the first day of the month after ``as_of``."""
     year, month = (as_of.year + 1, 1) if as_of.month == 12 else (as_of.year, as_of.month + 1)

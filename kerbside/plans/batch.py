@@ -14,11 +14,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside import config
 from kerbside.operators import clean, demand, games
 from kerbside.plans.reports import row_counts, trips_per_month_file
-from kerbside.plans.store import TableStore
-from kerbside.streaming.ingest import ingest_table
-from kerbside.streaming.trip_files import load_trip_files
+from kerbside.plans.store import TableStore, publish_in_place
+from kerbside.plans.trip_history import TripHistory
+from kerbside.sources import feeds
+from kerbside.streaming.ingest import ingest_table, snapshot_reload
 
 COMMENTS = {
     "clean_zones": "Curated taxi zone dimension with airport and Manhattan flags.",
@@ -34,48 +36,63 @@ COMMENTS = {
 }
 
 
-# Landed file kind of each raw table that the daily run ingests besides trips.
-LANDED = {"taxi_zones": "zones", "weather_obs": "weather", "game_schedule": "schedule"}
-
-
 def ingest_landed(spark: SparkSession, landing: dict, store: TableStore) -> dict:
     """Task 1 of the daily run: land new files in the raw tables and return these.
 
-    ``landing`` maps taxi_trips, taxi_zones, weather_obs and game_schedule to
-    their landing folders.
+    ``landing`` maps taxi_zones, weather_obs and game_schedule to their landing
+    folders.  A schedule file is replaced as a whole, so its table is too:
+    games that the file no longer has disappear.
+    """
+    raw = {name: ingest_table(spark, kind, landing[name], store, f"raw_{name}") for name, kind in (("taxi_zones", "zones"), ("weather_obs", "weather"))}
+    return raw | {"game_schedule": snapshot_reload(spark, "schedule", landing["game_schedule"], store, "raw_game_schedule")}
+
+
+def refresh_game_calendar(spark: SparkSession, payloads: DataFrame, published: str, store: TableStore,
+                          as_of: dt.datetime | None = None) -> DataFrame:
+    """Carry saved schedule responses through to the curated games; returns the calendar, a row for each game.
+
+    The schedule file at the path ``published`` is replaced, the raw schedule table is
+    loaded from it, and the curated games from that table, so none of them holds a
+    game that the responses no longer have.  Responses without any game are refused:
+    then the run fails, and file and tables stay as they were.
     """
-    raw = {name: ingest_table(spark, kind, landing[name], store, f"raw_{name}") for name, kind in LANDED.items()}
-    return raw | {"taxi_trips": load_trip_files(spark, landing["taxi_trips"], store, "raw_taxi_trips")}
+    as_of = (as_of or config.now()).date()
+    merged = feeds.merge_schedules(feeds.flatten_team_schedule(payloads, as_of), feeds.flatten_league_schedule(payloads, as_of))
+    publish_in_place(feeds.schedule_records(spark, merged), published)
+    raw = snapshot_reload(spark, "schedule", published, store, "raw_game_schedule")
+    store.overwrite("sports_events", clean.sports_events(raw), COMMENTS["sports_events"])
+    seasons = raw.select("event_id", "season")
+    return store.read("sports_events").join(seasons, "event_id").select(
+        "event_id", "league", "season", "team_name", "opponent_name", "event_name", "venue_name", "event_start_ts_local",
+        "estimated_event_end_ts_local", "event_date_local", "event_hour_local", "analysis_window_start_ts", "analysis_window_end_ts")
 
 
 def backfill_trip_history(spark: SparkSession, landing_dir: str, zones: DataFrame, store: TableStore,
                           as_of: dt.datetime | None = None) -> DataFrame:
-    """Load every monthly trip file not yet loaded, rebuild the curated trips, and account for each month's rows.
+    """Load every monthly trip file not yet loaded, curate the months that it touches, and account for each month's rows.
 
     ``zones`` is the curated zone dimension.
     """
-    as_of = as_of or dt.datetime.now()
-    raw = load_trip_files(spark, landing_dir, store, "raw_taxi_trips")
-    store.overwrite("trips_clean", clean.trips_clean(raw, zones, as_of), COMMENTS["trips_clean"])
-    return trips_per_month_file(clean.standardize_trips(raw, keyed=False), as_of)
+    TripHistory(spark, landing_dir, store, zones).refresh(as_of)
+    return trips_per_month_file(clean.standardize_trips(store.read("raw_taxi_trips"), keyed=False), as_of)
 
 
 def quarantine_trips(raw_trips: DataFrame, store: TableStore, as_of: dt.datetime | None = None) -> DataFrame:
     """Store the raw trips that fail the quality checks, with their reasons, for inspection and reloading."""
-    store.overwrite("quarantined_trips", clean.rejected_trips(raw_trips, as_of or dt.datetime.now()),
+    store.overwrite("quarantined_trips", clean.rejected_trips(raw_trips, as_of or config.now()),
                     "Raw trips that fail the quality checks, with their reasons.")
     return store.read("quarantined_trips")
 
 
-def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
+def daily_batch_refresh(spark: SparkSession, raw: dict, trip_files: str, store: TableStore,
                         as_of: dt.datetime | None = None) -> DataFrame:
-    """Rebuild every curated and gold table; returns their row counts.
+    """Bring every curated and gold table up to date; returns their row counts.
 
-    ``raw`` maps taxi_trips, taxi_zones, weather_obs, game_schedule and
-    venue_catchment to the bronze DataFrames.  Pickups after the month of
-    ``as_of`` (now without it) are left out as clock faults.
+    ``raw`` maps taxi_zones, weather_obs, game_schedule and venue_catchment to
+    the raw DataFrames.  ``trip_files`` is the landing folder of trips, of which only
+    months that changed are read.  Pickups after the month of ``as_of``
+    (now without it) are left out as clock faults.
     """
-    as_of = as_of or dt.datetime.now()
 
     def put(name, df):
         store.overwrite(name, df, COMMENTS.get(name))
@@ -83,20 +100,16 @@ def daily_batch_refresh(spark: SparkSession, raw: dict, store: TableStore,
 
     # Task 2: curate.
     zones = put("clean_zones", clean.clean_zones(raw["taxi_zones"]))
-    # Clustering curated trips by date and pickup zone inside each file keeps
-    # Parquet min/max statistics tight for date and zone filters (no shuffle).
-    trips = put("trips_clean", clean.trips_clean(raw["taxi_trips"], zones, as_of)
-                .sortWithinPartitions("pickup_date", "pickup_location_id"))
     weather = put("weather_daily", clean.weather_daily(raw["weather_obs"]))
     events = put("sports_events", clean.sports_events(raw["game_schedule"]))
     catchment = put("venue_zone_catchment", clean.venue_zone_catchment(raw["venue_catchment"], zones))
-    # Task 3: trips are summed by hour once; hourly demand and the baseline both read those sums.
-    sums = put("hourly_sums", demand.hourly_sums(trips))
-    hourly = put("hourly_zone_demand", demand.hourly_zone_demand(trips, sums))
+    # Task 3: trips, curated and summed by hour, month by month; the baseline and the game trend read those sums.
+    TripHistory(spark, trip_files, store, zones).refresh(as_of)
+    trips, sums, hourly = (store.read(name) for name in ("trips_clean", "hourly_sums", "hourly_zone_demand"))
     baseline = put("zone_hour_demand_baseline", demand.zone_hour_demand_baseline(trips, sums))
     # Task 4: analyses over the stored tables.
     put("weather_demand_impact", demand.weather_demand_impact(hourly, weather, baseline))
-    put("sports_event_demand_trend", games.sports_event_demand_trend(trips, events, catchment, baseline))
+    put("sports_event_demand_trend", games.sports_event_demand_trend(trips, events, catchment, baseline, sums=sums))
     put("sports_event_od_flows", games.sports_event_od_flows(trips, events, catchment))
     return row_counts({name: store.read(name) for name in COMMENTS})
 

@@ -484,6 +484,32 @@ ZONE_PAIR_BASELINE_SQL = with_ctes(TRIPS, """
     JOIN (SELECT pickup_month, pickup_day_of_week, count(DISTINCT pickup_date) AS calendar_days
           FROM trips_clean GROUP BY ALL) USING (pickup_month, pickup_day_of_week)
     GROUP BY ALL""")
+EVENT_FLOW_LIFT_SQL = with_ctes(FLOWS, f"""
+    , games AS (SELECT DISTINCT event_id, team_name, venue_name, event_start_ts_local AS s, estimated_event_end_ts_local AS e FROM events),
+    windows AS (SELECT *, 'Pre-event inbound' AS flow_window, s - INTERVAL 4 HOUR AS lo, s AS hi FROM games
+                UNION ALL SELECT *, 'Post-event outbound', e, e + INTERVAL 4 HOUR FROM games),
+    nearby AS (SELECT DISTINCT venue_name, location_id FROM venue_catchment),
+    hours AS (SELECT *, unnest(generate_series(date_trunc('hour', lo), date_trunc('hour', hi), INTERVAL 1 HOUR)) AS h FROM windows),
+    normal AS (
+        SELECT team_name, venue_name, flow_window, origin_location_id, origin_borough, origin_zone, destination_location_id, destination_borough,
+               destination_zone, sum(avg_trip_count * epoch(least(hi, h + INTERVAL 1 HOUR) - greatest(lo, h)) / 3600) AS expected
+        FROM hours JOIN nearby USING (venue_name) JOIN ({ZONE_PAIR_BASELINE_SQL}) p
+          ON p.pickup_month = month(h) AND p.pickup_day_of_week = dayofweek(h) + 1 AND p.pickup_hour = hour(h)
+         AND nearby.location_id = CASE flow_window WHEN 'Pre-event inbound' THEN destination_location_id ELSE origin_location_id END
+        GROUP BY ALL HAVING expected > 0),
+    happened AS (
+        SELECT team_name, w.venue_name, flow_window, pickup_location_id, pickup_borough, pickup_zone, dropoff_location_id, dropoff_borough, dropoff_zone,
+               count(DISTINCT (event_id, s, e, trip_id)) AS trips
+        FROM windows w JOIN nearby n ON n.venue_name = w.venue_name JOIN trips_clean t
+          ON n.location_id = CASE flow_window WHEN 'Pre-event inbound' THEN dropoff_location_id ELSE pickup_location_id END
+         AND pickup_ts >= lo AND pickup_ts < hi
+        GROUP BY ALL)
+    SELECT n.*  EXCLUDE (expected), (SELECT count(*) FROM games g WHERE g.team_name = n.team_name AND g.venue_name = n.venue_name) AS games,
+           coalesce(trips, 0) AS trip_count, expected AS expected_trip_count, (coalesce(trips, 0) - expected) / expected * 100 AS demand_lift_pct
+    FROM normal n LEFT JOIN happened h
+      ON (n.team_name, n.venue_name, n.flow_window, origin_location_id, destination_location_id) = (h.team_name, h.venue_name, h.flow_window, pickup_location_id, dropoff_location_id)
+     AND origin_borough IS NOT DISTINCT FROM pickup_borough AND origin_zone IS NOT DISTINCT FROM pickup_zone
+     AND destination_borough IS NOT DISTINCT FROM dropoff_borough AND destination_zone IS NOT DISTINCT FROM dropoff_zone""")
 FLEET_STAGING_PLAN_SQL = with_ctes(["std_base", "std"], f"""
     , trips AS (SELECT trip_id, any_value(date_trunc('second', pickup_ts)) AS pickup_ts, any_value(pickup_location_id) AS pickup_id,
                        any_value(date_trunc('second', dropoff_ts)) AS dropoff_ts, any_value(dropoff_location_id) AS dropoff_id
@@ -956,6 +982,13 @@ _VENUE_ROWS = """(VALUES ('Madison Square Garden', 'Manhattan', 'Midtown / Penn
         ('Citi Field', 'Queens', 'Flushing / Willets Point', 40.7571, -73.8458))
         AS v(v_name, v_borough, v_hint, v_lat, v_lon)"""
 
+REFRESH_GAME_CALENDAR_SQL = f"""
+SELECT event_id, league, season, team_name, opponent_name, event_name, venue_name, s AS event_start_ts_local, e AS estimated_event_end_ts_local,
+       CAST(event_date_local AS DATE) AS event_date_local, event_hour_local, s - INTERVAL 4 HOUR AS analysis_window_start_ts,
+       e + INTERVAL 4 HOUR AS analysis_window_end_ts
+FROM (SELECT *, CAST(substr(event_start_ts_local, 1, 19) AS TIMESTAMP) AS s, CAST(substr(estimated_event_end_ts_local, 1, 19) AS TIMESTAMP) AS e
+      FROM ({MERGE_SCHEDULES_SQL}))"""
+
 PUBLISH_GAME_SCHEDULE_SQL = with_ctes(FEEDS + ["merged_schedule"], f"""
 SELECT m.event_id,
        CASE WHEN m.league = 'MLB' THEN 'mlb_stats_api' ELSE 'espn_site_api' END AS event_source,

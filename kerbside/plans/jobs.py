@@ -25,13 +25,12 @@ class Tables:
     """Every derived table of one raw data folder, built lazily on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str,
-                 batch_as_of: dt.datetime = config.BATCH_AS_OF,
-                 live_as_of: dt.datetime = config.LIVE_AS_OF,
+                 as_of: dt.datetime | None = None,
                  lookback_hours: int = config.LIVE_LOOKBACK_HOURS):
         self.spark = spark
         self.raw = RawTables(spark, data_dir)
-        self.batch_as_of = batch_as_of
-        self.live_as_of = live_as_of
+        # Pickups after this month are clock faults; live jobs look back from this time.
+        self.as_of = as_of or config.now()
         self.lookback_hours = lookback_hours
 
     @cached_property
@@ -45,11 +44,11 @@ class Tables:
     @cached_property
     def filtered_trips(self) -> DataFrame:
         """Quality-filtered trips without key or zone columns (for pre-aggregation)."""
-        return clean.filter_trips(clean.standardize_trips(self.raw.taxi_trips, keyed=False), self.batch_as_of)
+        return clean.filter_trips(clean.standardize_trips(self.raw.taxi_trips, keyed=False), self.as_of)
 
     @cached_property
     def trips_clean(self) -> DataFrame:
-        return clean.enrich_trips(clean.filter_trips(self.standardized_trips, self.batch_as_of), self.zones)
+        return clean.enrich_trips(clean.filter_trips(self.standardized_trips, self.as_of), self.zones)
 
     @cached_property
     def weather(self) -> DataFrame:
@@ -98,7 +97,7 @@ class Tables:
 
     @cached_property
     def demand(self) -> DataFrame:
-        return live.demand_vs_baseline(self.requests_clean, self.baseline, self.live_as_of, self.lookback_hours)
+        return live.demand_vs_baseline(self.requests_clean, self.baseline, self.as_of, self.lookback_hours)
 
     @cached_property
     def alerts(self) -> DataFrame:
@@ -154,23 +153,30 @@ def zone_pair_baseline(spark, data_dir):
     return demand.zone_pair_baseline(t.filtered_trips, t.zones)
 
 
+def event_flow_lift(spark, data_dir):
+    """Trips between zones around each team's home games, against normal trips."""
+    t = Tables(spark, data_dir)
+    pairs = demand.zone_pair_baseline(t.filtered_trips, t.zones)
+    return games.event_flow_lift(t.filtered_trips, t.zones, t.events, t.raw.venue_catchment, pairs)
+
+
 def forecast_zone_demand(spark, data_dir):
-    """Expected pickups per zone and hour of the last whole month before the batch clock."""
+    """Expected pickups per zone and hour of the last whole month before the current time."""
     t = Tables(spark, data_dir)
-    month = (t.batch_as_of - dt.timedelta(days=1)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
+    month = (t.as_of - dt.timedelta(days=1)).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
     return planning.forecast_zone_demand(t.filtered_trips, month)
 
 
 def fleet_staging_plan(spark, data_dir):
     """Vehicles that each zone needs at the start of each day."""
     t = Tables(spark, data_dir)
-    return planning.fleet_staging_plan(clean.filter_trips(t.standardized_trips, t.batch_as_of))
+    return planning.fleet_staging_plan(clean.filter_trips(t.standardized_trips, t.as_of))
 
 
 def quarantine_trips(spark, data_dir):
     """Raw trips that fail the quality checks, with their reasons."""
     t = Tables(spark, data_dir)
-    return clean.rejected_trips(t.raw.taxi_trips, t.batch_as_of)
+    return clean.rejected_trips(t.raw.taxi_trips, t.as_of)
 
 
 def weather_demand_impact(spark, data_dir):
@@ -300,12 +306,12 @@ def zones_by_borough(spark, data_dir):
 
 def trip_retention(spark, data_dir):
     t = Tables(spark, data_dir)
-    return reports.trip_retention(t.standardized_trips, t.batch_as_of)
+    return reports.trip_retention(t.standardized_trips, t.as_of)
 
 
 def out_of_range_dates(spark, data_dir):
     t = Tables(spark, data_dir)
-    return reports.out_of_range_dates(t.trips_clean, t.batch_as_of)
+    return reports.out_of_range_dates(t.trips_clean, t.as_of)
 
 
 def trip_time_bounds(spark, data_dir):
@@ -421,17 +427,17 @@ def zone_demand_percentiles(spark, data_dir):
 # --- saved feeds ------------------------------------------------------------
 
 def flatten_team_schedule(spark, data_dir):
-    return feeds.flatten_team_schedule(Tables(spark, data_dir).raw.feed_payloads, config.SCHEDULE_AS_OF)
+    return feeds.flatten_team_schedule(Tables(spark, data_dir).raw.feed_payloads, config.now().date())
 
 
 def flatten_league_schedule(spark, data_dir):
-    return feeds.flatten_league_schedule(Tables(spark, data_dir).raw.feed_payloads, config.SCHEDULE_AS_OF)
+    return feeds.flatten_league_schedule(Tables(spark, data_dir).raw.feed_payloads, config.now().date())
 
 
 def merge_schedules(spark, data_dir):
     p = Tables(spark, data_dir).raw.feed_payloads
-    return feeds.merge_schedules(feeds.flatten_team_schedule(p, config.SCHEDULE_AS_OF),
-                                 feeds.flatten_league_schedule(p, config.SCHEDULE_AS_OF))
+    return feeds.merge_schedules(feeds.flatten_team_schedule(p, config.now().date()),
+                                 feeds.flatten_league_schedule(p, config.now().date()))
 
 
 def publish_game_schedule(spark, data_dir):

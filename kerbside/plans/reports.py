@@ -49,7 +49,7 @@ def zones_by_borough(zones: DataFrame) -> DataFrame:
             .orderBy(*asc("borough", "service_zone")))
 
 
-def trips_per_month_file(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
+def trips_per_month_file(standardized: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Per landed month: rows, how many the quality filters keep and reject, and the kept trips' passengers and revenue."""
     kept = trip_quality(as_of)
     g = standardized.groupBy(F.col("_source_year").alias("year"), F.col("_source_month").alias("month")).agg(
@@ -59,7 +59,7 @@ def trips_per_month_file(standardized: DataFrame, as_of: dt.datetime = config.BA
                     "passengers", "revenue")
 
 
-def trip_retention(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
+def trip_retention(standardized: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """How many standardized trips the quality filters keep and drop (one pass)."""
     g = standardized.agg(F.count(F.lit(1)).alias("raw_trip_count"),
                          F.count_if(trip_quality(as_of)).alias("filtered_trip_count"))
@@ -68,10 +68,10 @@ def trip_retention(standardized: DataFrame, as_of: dt.datetime = config.BATCH_AS
                     F.when(raw > 0, kept / raw * F.lit(100.0)).alias("retained_pct"))
 
 
-def out_of_range_dates(trips: DataFrame, as_of: dt.datetime = config.BATCH_AS_OF) -> DataFrame:
+def out_of_range_dates(trips: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
     """Curated trip dates outside the accepted pickup range; expected empty."""
     lo = F.lit(config.HISTORY_START.date().isoformat()).cast("date")
-    hi = F.lit(config.first_of_next_month(as_of).date().isoformat()).cast("date")
+    hi = F.lit(config.first_of_next_month(as_of or config.now()).date().isoformat()).cast("date")
     d = F.col("pickup_date")
     return (trips.filter((d < lo) | (d >= hi)).groupBy("pickup_date")
             .agg(F.count(F.lit(1)).alias("row_count")).orderBy(*asc("pickup_date")))

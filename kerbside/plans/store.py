@@ -177,6 +177,27 @@ class EmptyPublishError(RuntimeError):
     """Raised when a publish would replace a file with no rows."""
 
 
+def publish_in_place(df: DataFrame, target: str) -> str:
+    """Replace the JSON Lines at the path ``target`` by the rows of ``df``, unless there are none.
+
+    The rows are written beside it and read back first.  The old file then moves to a
+    version folder beside the target, and the new one to the target; should that fail,
+    the old one moves back.  Readers always take the one path.
+    """
+    spark, beside = df.sparkSession, f"{target.rstrip('/')}-versions"
+    staged = publish_checked(df, os.path.join(beside, "new"))
+    fs, path = _fs(spark, target)
+    old = os.path.join(beside, "old", new_version())
+    if fs.exists(path):
+        promote(spark, target, old)
+    try:
+        return promote(spark, staged, target)
+    except Exception:
+        if fs.exists(_fs(spark, old)[1]):
+            promote(spark, old, target)
+        raise
+
+
 def publish_checked(df: DataFrame, root: str, fmt: str = "json") -> str:
     """Stage ``df`` as JSON Lines, read it back, refuse an empty result, then promote.
 

@@ -14,6 +14,10 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 
+# The test data ends with this day.
+os.environ["KERBSIDE_AS_OF"] = "2025-01-01"
+
+
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
