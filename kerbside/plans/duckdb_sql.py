@@ -869,6 +869,15 @@ SELECT pickup_location_id, pickup_borough, pickup_zone, CAST(count(*) AS BIGINT)
 FROM hourly GROUP BY 1, 2, 3""")
 
 
+SERVING_VIEWS = (
+    "executive_kpis", "exec_daily_borough_metrics", "top_demand_zones", "dow_borough_demand", "weather_summary", "weather_sensitive_zones",
+    "weather_lift_borough", "event_demand_trend_view", "event_od_flows_view", "event_ops_opportunity", "live_demand", "live_zone_summary",
+    "live_surge_alerts", "dim_month", "dim_borough",
+)
+PUBLISH_SERVING_VIEWS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({globals()[name.upper() + '_SQL']})" for name in SERVING_VIEWS)
+
+
 def all_sql() -> dict:
     """Every reference SQL query of this module, keyed by job name."""
     return {name[:-4].lower(): value for name, value in globals().items()

@@ -1,7 +1,7 @@
 """Serving views over the curated, gold and live tables.
 
 Each view is a DataFrame function of the tables it reads;
-:func:`publish_views` registers them as temporary views for SQL clients.
+:mod:`kerbside.plans.serving` publishes them in the catalog for SQL clients.
 Means and money are rounded half up to 2 places unless noted.
 """
 
@@ -264,41 +264,3 @@ def top_demand_zones_all_time(baseline: DataFrame) -> DataFrame:
         F.max("p90_trip_count").alias("p90_hourly_demand"),
         ravg("avg_total_amount", 2).alias("avg_total_amount"),
         ravg("avg_trip_duration_minutes", 2).alias("avg_trip_duration_minutes"))
-
-
-def publish_views(spark, tables: dict) -> list:
-    """Register every serving view whose inputs are in ``tables`` as a temp view.
-
-    ``tables`` maps input names (trips_clean, baseline, impact, trend, flows,
-    demand, alerts) to DataFrames.  Returns the view names created.
-    """
-    made = []
-    plan = {
-        "executive_kpis": (executive_kpis, "trips_clean"),
-        "exec_daily_borough_metrics": (exec_daily_borough_metrics, "trips_clean"),
-        "top_demand_zones": (top_demand_zones, "trips_clean"),
-        "dow_borough_demand": (dow_borough_demand, "trips_clean"),
-        "dow_borough_demand_all_time": (dow_borough_demand_all_time, "trips_clean"),
-        "dim_month": (dim_month, "trips_clean"),
-        "dim_borough": (dim_borough, "trips_clean"),
-        "top_demand_zones_all_time": (top_demand_zones_all_time, "baseline"),
-        "weather_summary": (weather_summary, "impact"),
-        "weather_sensitive_zones": (weather_sensitive_zones, "impact"),
-        "weather_lift_borough": (weather_lift_borough, "impact"),
-        "event_demand_trend_view": (event_demand_trend_view, "trend"),
-        "event_od_flows_view": (event_od_flows_view, "flows"),
-        "live_demand": (live_demand, "demand"),
-        "live_demand_raw": (live_demand_raw, "demand"),
-        "live_surge_alerts": (live_surge_alerts, "alerts"),
-    }
-    for name, (fn, source) in plan.items():
-        if source in tables:
-            fn(tables[source]).createOrReplaceTempView(name)
-            made.append(name)
-    if "trend" in tables and "flows" in tables:
-        event_ops_opportunity(tables["trend"], tables["flows"]).createOrReplaceTempView("event_ops_opportunity")
-        made.append("event_ops_opportunity")
-    if "demand" in tables:
-        live_zone_summary(live_demand(tables["demand"])).createOrReplaceTempView("live_zone_summary")
-        made.append("live_zone_summary")
-    return made

@@ -2,10 +2,11 @@
 
 import os
 
-from kerbside.plans import views
+from kerbside.plans import serving, views
 from kerbside.plans.jobs import Tables
 from kerbside.plans.store import TableStore, list_versions
 from kerbside.streaming import ingest
+from tests.compare import assert_same_rows
 
 
 def test_overwrite_keeps_old_versions_and_repoints(spark, scratch_dir):
@@ -45,10 +46,26 @@ def test_ingested_table_is_registered_before_its_first_file(spark, scratch_dir):
     assert [r.value for r in spark.table(store.qualified("weather")).collect()] == [1.5]
 
 
-def test_publish_views_registers_every_view(spark, sf0001):
+def test_published_views_equal_their_jobs_and_follow_their_tables(spark, sf0001, scratch_dir):
     t = Tables(spark, sf0001)
-    made = views.publish_views(spark, {"trips_clean": t.trips_clean, "baseline": t.baseline, "impact": t.impact,
-                                       "trend": t.trend, "flows": t.flows, "demand": t.demand, "alerts": t.alerts})
-    assert len(made) == 18
-    assert spark.sql("SELECT count(*) FROM executive_kpis").first()[0] == 1
-    assert spark.table("live_zone_summary").columns[-1] == "anomaly_band"
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    sources = {"trips_clean": t.trips_clean, "weather_demand_impact": t.impact, "sports_event_demand_trend": t.trend,
+               "sports_event_od_flows": t.flows, "demand_vs_baseline": t.demand, "surge_alerts": t.alerts}
+    for name, df in sources.items():
+        store.overwrite(name, df)
+    names = {name: store.qualified(name) for name in sources}
+    first = {r.view_name: r.row_count for r in serving.publish_serving_views(spark, names, store.database).collect()}
+    assert first == {r.view_name: r.row_count for r in serving.publish_serving_views(spark, names, store.database).collect()}
+    later = spark.newSession()
+    stored = {name: store.read(name) for name in sources}
+    inputs = {"live_zone_summary": [views.live_demand(stored["demand_vs_baseline"])], "event_ops_opportunity": [stored["sports_event_demand_trend"], stored["sports_event_od_flows"]]}
+    assert len(first) == 15
+    for name, text in serving.VIEWS.items():
+        args = inputs.get(name) or [df for table, df in stored.items() if "{" + table + "}" in text]
+        want, got = getattr(views, name)(*args), later.table(f"{store.database}.{name}")
+        assert got.dtypes == want.dtypes, name
+        got = got.collect()
+        assert len(got) == first[name]
+        assert_same_rows(got, want.collect(), want.columns)
+    store.overwrite("trips_clean", stored["trips_clean"].where("pickup_borough = 'Queens'"))
+    assert [r[0] for r in spark.newSession().table(f"{store.database}.dim_borough").collect()] == ["Queens"]
