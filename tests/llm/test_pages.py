@@ -1,4 +1,6 @@
-from kerbside.llm.pages import Tree, extract_text, main_text, matched
+import time
+
+from kerbside.llm.pages import Tree, Wrapper, extract_text, main_text, matched
 
 ARTICLE = """<!DOCTYPE html><html><head><title>No</title><style>p{}</style></head><body><header class=top>Site</header>
 <nav><ul><li>Menu<li>More</ul></nav><div class="ad">Buy</div><!-- <p>no</p> --><article><h1>A &amp; B</h1>
@@ -15,7 +17,7 @@ def test_odd_markup():
     assert main_text("a < b <p>c</p> <a href='x>y'>d</a></div></div> <p title=\"un>e") == "a < b c d e"
     assert main_text("<script>never closed <p>x") == ""
     assert main_text("<p>" * 3000 + "deep") == "deep"
-    assert main_text("<div>" * 3000 + "x" * 100_000, ("div.>p.", frozenset())) == "x" * 100_000
+    assert main_text("<div>" * 3000 + "x" * 100_000, Wrapper("div.>p.", frozenset(), "")) == "x" * 100_000
 
 
 def test_names_of_the_layout():
@@ -32,6 +34,37 @@ def test_names_of_the_layout():
     assert main_text("<div class=menu>" * 3000 + "x") == "x"
 
 
+def test_the_largest_marked_region():
+    story = "A long story. " * 9
+    for page, want in (
+        (f"<main><p>{story}</p></main><article>Teaser</article>", story),
+        (f"<main><h1>Head</h1><article><p>{story}</p></article></main><article>Second</article>", f"Head {story}Second"),
+        (f'<div><p>{story}</p></div><article class="card">Teaser</article>', f"{story}Teaser"),
+        (f'<article><div class="notice-board">Board</div><ul class="search-results"><li>{story}</ul><div class="comments-list">No</div></article>', f"Board {story}"),
+    ):
+        assert main_text(page) == want.strip(), page
+
+
+def test_long_pages_take_little_time():
+    started = time.perf_counter()
+    assert main_text("<div>" * 200_000 + "deep") == "deep"
+    assert len(main_text("<article>" + "<div class='a b'><p>some words of text</div>" * 25_000)) == 475_000 - 1
+    names = [tuple(f"{side}{i}" for i in range(2000)) for side in "ab"]
+    matched(*(Tree.of([("body", f"div.{x}") for x in (*side, "end")]) for side in (names[0], names[0][:1999])))
+    assert time.perf_counter() - started < 15
+
+
+def test_the_element_with_the_text_that_varies(spark):
+    """Nothing but the alignment tells here what the content is: no article, no telling names."""
+    page = "<div class=xa><p>Link {0} a</p></div><div class=xb><h1>Head {0}</h1><p>{1}</p><h2>Sources</h2></div><div class=xc>Buy {0} now</div>"
+    rows = [(i, "http://a.example/", page.format(i, f"Long story {i} " * 9)) for i in range(9)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Head {i} " + (f"Long story {i} " * 9).strip() for i in range(9)}
+    rows = [(i, url, "<article>" + html.replace("h2>", "h3>") + "</article>") for i, url, html in rows]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all("Sources" in text for text in got.values())
+
+
 def test_tree_matching():
     page = Tree.of([("body", "div.a", "p"), ("body", "div.a", "ul"), ("body", "footer")])
     other = Tree.of([("body", "nav"), ("body", "div.b", "p"), ("body", "footer")])
