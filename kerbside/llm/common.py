@@ -67,5 +67,5 @@ def slices(column: pa.Array, most_bytes: int = 1 << 20) -> Iterator[pa.Array]:
 
 
 def remainder(column, by: int):
-    """crc32 of an id's text, modulo by: a split into folds that never changes."""
-    return F.crc32(column.cast("string")) % by
+    """crc32 of an id's text, modulo by: a split into folds that never changes. A missing id counts as an empty text."""
+    return F.crc32(F.coalesce(column.cast("string"), F.lit(""))) % by
