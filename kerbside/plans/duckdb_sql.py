@@ -1053,6 +1053,19 @@ ROW_COUNTS_SQL = _counts({**{k: v for k, v in _BATCH_TABLES.items() if k != "hou
                           "surge_alerts": "surge_alerts"})
 LIVE_SURGE_MONITOR_SQL = SURGE_ALERTS_SQL
 
+# Surging windows of the whole request history, joined where one ends as the next starts.
+TRACK_SURGES_SQL = with_ctes(LIVE, """
+SELECT pickup_location_id, pickup_borough, pickup_zone, min(window_start_ts) AS episode_start_ts, max(window_end_ts) AS episode_end_ts,
+       CAST(count(*) AS BIGINT) AS windows, CAST(sum(live_request_count) AS BIGINT) AS live_request_count,
+       sum(baseline_avg_trip_count) AS baseline_trip_count,
+       sum(live_request_count) - sum(baseline_avg_trip_count) AS excess_requests, max(demand_ratio) AS max_demand_ratio,
+       (list(window_start_ts ORDER BY demand_ratio DESC, window_start_ts))[1] AS peak_start_ts
+FROM (SELECT *, window_start_ts - INTERVAL 15 MINUTE * row_number() OVER (
+               PARTITION BY pickup_location_id, pickup_borough, pickup_zone ORDER BY window_start_ts) AS island
+      FROM demand_vs_baseline WHERE anomaly_band IN ('Elevated', 'High', 'Critical'))
+GROUP BY pickup_location_id, pickup_borough, pickup_zone, island""").replace(
+    "WHERE event_ts >= TIMESTAMP '2024-12-31 00:00:00'", "WHERE event_ts IS NOT NULL")
+
 
 # --- further questions --------------------------------------------------------
 
