@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import config
-from kerbside.operators import clean, demand, games, live, planning
+from kerbside.operators import clean, demand, drivers, games, live, planning
 from kerbside.plans import questions, reports, views
 from kerbside.sources import feeds, landed
 from kerbside.sources.raw import RawTables
@@ -160,6 +160,12 @@ def event_flow_lift(spark, data_dir):
     return games.event_flow_lift(t.filtered_trips, t.zones, t.events, t.raw.venue_catchment, pairs)
 
 
+def demand_drivers(spark, data_dir):
+    """The effect of weather and nearby games on each zone's hourly pickups."""
+    t = Tables(spark, data_dir)
+    return drivers.demand_drivers(t.filtered_trips, t.weather, games.event_buckets(games.game_zones(t.events, t.catchment)), t.as_of)
+
+
 def forecast_zone_demand(spark, data_dir):
     """Expected pickups per zone and hour of the last whole month before the current time."""
     t = Tables(spark, data_dir)
