@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside import config
-from kerbside.operators import clean, demand, drivers, games, live, planning
+from kerbside.operators import clean, demand, drivers, games, live, moves, planning
 from kerbside.plans import questions, reports, views
 from kerbside.sources import feeds, landed
 from kerbside.sources.raw import RawTables
@@ -179,6 +179,13 @@ def fleet_staging_plan(spark, data_dir):
     return planning.fleet_staging_plan(clean.filter_trips(t.standardized_trips, t.as_of))
 
 
+def plan_vehicle_moves(spark, data_dir):
+    """Vehicles to drive between zones each night, with the least driving time."""
+    t = Tables(spark, data_dir)
+    trips = clean.filter_trips(t.standardized_trips, t.as_of)
+    return moves.plan_vehicle_moves(planning.fleet_staging_plan(trips), moves.drive_times(trips))
+
+
 def quarantine_trips(spark, data_dir):
     """Raw trips that fail the quality checks, with their reasons."""
     t = Tables(spark, data_dir)
