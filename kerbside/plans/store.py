@@ -146,13 +146,26 @@ class TableStore:
         columns = ", ".join(f"`{c}` {kind}" for c, kind in like.dtypes if c != by)
         root = make_folder(self.spark, os.path.join(self.path(name), "parts"))
         self.spark.sql(f"CREATE TABLE {q} ({columns}, `{by}` string) USING parquet PARTITIONED BY (`{by}`) LOCATION '{root}'")
-        found = {}
+        self._point_parts(name, by, self.part_folders(name, by))
+
+    def versions(self, name: str) -> list[str]:
+        """The finished versions of a table, oldest first."""
+        done = []
         for version in list_versions(self.spark, self.path(name)):
-            fs, folder = _fs(self.spark, os.path.join(self.path(name), version))
-            names = [status.getPath().getName() for status in fs.listStatus(folder)]
-            if "_SUCCESS" in names:
+            fs, mark = _fs(self.spark, os.path.join(self.path(name), version, "_SUCCESS"))
+            if fs.exists(mark):
+                done.append(version)
+        return done
+
+    def part_folders(self, name: str, by: str, until: str | None = None) -> dict[str, str]:
+        """The folder of each part of a table, as of the version ``until`` (the newest without it)."""
+        found = {}
+        for version in self.versions(name):
+            if until is None or version <= until:
+                fs, folder = _fs(self.spark, os.path.join(self.path(name), version))
+                names = [status.getPath().getName() for status in fs.listStatus(folder)]
                 found |= {n.partition("=")[2]: f"{folder.toString()}/{n}" for n in names if n.startswith(f"{by}=")}
-        self._point_parts(name, by, found)
+        return found
 
     def _point_parts(self, name: str, by: str, folders: dict[str, str]) -> None:
         q = self.qualified(name)
