@@ -117,4 +117,6 @@ def plan_vehicle_moves(staging: DataFrame, drives: DataFrame) -> DataFrame:
     balance = nightly_balance(staging).join(drives, "location_id", "left")
     # Only zones that give vehicles need to know the ways from there.
     balance = balance.withColumn("drives", F.when(F.col("balance") > 0, F.col("drives")))
-    return balance.groupBy("service_date").applyInArrow(_plan_night, PLAN)
+    # A night is small but takes a while to plan; with a number of its own Spark doesn't merge the small partitions.
+    partitions = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return balance.repartition(partitions, "service_date").groupBy("service_date").applyInArrow(_plan_night, PLAN)
