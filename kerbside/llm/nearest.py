@@ -83,11 +83,16 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     counts = usable.agg(F.count("*").alias("rows"), F.count_if("asks").alias("queries")).first()
     blocks = 1 + counts["rows"] // CANDIDATE_ROWS
     query_blocks = 1 + counts["queries"] // QUERY_ROWS
-    spread = usable.withColumn("hash", F.xxhash64("id"))
-    asked = spread.where("asks").select(
-        "id", "vector", F.pmod("hash", F.lit(query_blocks)).alias("query_block"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    )
-    others = spread.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("query_block"), F.pmod("hash", F.lit(blocks)).alias("block"))
+
+    # Both sides number their blocks in one type, as equal numbers of different types go to different partitions.
+    def own_block(number: int) -> Column:
+        return F.pmod(F.xxhash64("id"), F.lit(number)).cast("int")
+
+    def every_block(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    asked = usable.where("asks").select("id", "vector", own_block(query_blocks).alias("query_block"), every_block(blocks).alias("block"))
+    others = usable.select("id", "vector", every_block(query_blocks).alias("query_block"), own_block(blocks).alias("block"))
 
     def tile(left: pa.Table, right: pa.Table) -> pa.Table:
         found = []

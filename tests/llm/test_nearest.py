@@ -28,6 +28,22 @@ def test_vectors_match_brute_force(spark, monkeypatch):
     assert nearest_vectors(table.where("id < 3"), F.col("id") == 0).count() == 2
 
 
+def test_blocks_meet_in_any_partition(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.llm.nearest.QUERY_ROWS", 10)
+    monkeypatch.setattr("kerbside.llm.nearest.CANDIDATE_ROWS", 40)
+    points = np.random.default_rng(6).standard_normal((200, 6))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(points)], "id long, vector array<double>")
+    # Small partitions would else be merged, which brings all blocks together.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.query_id, r["rank"]): r.id for r in nearest_vectors(table, F.col("id") % 5 == 0, k=3).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    products = points @ points.T
+    np.fill_diagonal(products, -np.inf)
+    assert got == {(q, r + 1): i for q in range(0, 200, 5) for r, i in enumerate(np.argsort(-products[q])[:3].tolist())}
+
+
 def test_repeated_rows_take_no_places(spark):
     rows = [(i, [1.0, 1 + i / 100]) for i in range(30)]
     table = spark.createDataFrame(rows + [rows[29]] * 20 + [rows[0]] * 3, "id long, vector array<float>")
