@@ -2,6 +2,9 @@
 
 import os
 
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+
 from kerbside.plans import serving, views
 from kerbside.plans.jobs import Tables
 from kerbside.plans.store import TableStore, list_versions
@@ -17,6 +20,18 @@ def test_overwrite_keeps_old_versions_and_repoints(spark, scratch_dir):
     assert len(list_versions(spark, store.path("t"))) == 2
 
 
+def test_parts_are_written_without_sorting_rows(spark, scratch_dir, monkeypatch):
+    key, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(key)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(int(spark.conf.get(key))) or write(*args))
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    parts = [str(i) for i in range(24)]
+    store.replace_parts("t", spark.range(240).select("id", (F.col("id") % 24).cast("string").alias("part")), "part", parts)
+    # A task that may keep a file open for each part has no need to sort by part.
+    assert seen and min(seen) >= len(parts) and spark.conf.get(key) == before
+    assert sorted((r.id, r.part) for r in store.read("t").collect()) == [(i, str(i % 24)) for i in range(240)]
+
+
 def test_snapshot_reload_sees_file_rewritten_in_place(spark, scratch_dir):
     src = os.path.join(scratch_dir, "landing")
     os.makedirs(src)
