@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.dataset as ds
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -32,6 +33,13 @@ def test_parts_are_written_without_sorting_rows(spark, scratch_dir, monkeypatch)
     assert sorted((r.id, r.part) for r in store.read("t").collect()) == [(i, str(i % 24)) for i in range(240)]
 
 
+def test_parts_are_stored_small(spark, scratch_dir):
+    store = TableStore(spark, os.path.join(scratch_dir, "tables"))
+    store.replace_parts("t", spark.range(9).select("id", F.lit("a").alias("part")), "part", ["a"])
+    files = ds.dataset([f.removeprefix("file://").removeprefix("file:") for f in store.read("t").inputFiles()]).get_fragments()
+    assert {f.metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_snapshot_reload_sees_file_rewritten_in_place(spark, scratch_dir):
     src = os.path.join(scratch_dir, "landing")
     os.makedirs(src)
