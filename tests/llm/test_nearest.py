@@ -1,7 +1,8 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from kerbside.llm.codes import nearest_codes, sign_code
+from kerbside.llm.codes import nearest_codes, nearest_in_tile, sign_code
 from kerbside.llm.nearest import nearest_vectors
 
 
@@ -69,6 +70,31 @@ def test_codes_match_brute_force(spark):
     assert nearest_codes(table.limit(0), F.col("id") > 0).count() == 0
 
 
+def test_alike_codes_are_not_joined_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr("kerbside.llm.codes.QUERY_ROWS", 10)
+    monkeypatch.setattr("kerbside.llm.codes.CANDIDATE_ROWS", 70)
+    # All share three of their four 16-bit segments, and a third of them are equal.
+    codes = [7 if i % 3 == 0 else int(x) for i, x in enumerate(np.random.default_rng(8).integers(0, 2**16, 300))]
+    found = nearest_codes(spark.createDataFrame([*enumerate(codes)], "id long, code long"), F.col("id") % 5 == 0, k=6)
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    got = {(r.query_id, r["rank"]): (r.distance, r.id) for r in found.collect()}
+    assert got == {(q, r + 1): pair for q in range(0, 300, 5)
+                   for r, pair in enumerate(sorted(((codes[q] ^ x).bit_count(), i) for i, x in enumerate(codes) if i != q)[:6])}
+
+
+def test_segments_find_what_comparing_all_finds():
+    random = np.random.default_rng(9)
+    centres = random.integers(0, 2**63, 2000).repeat(15)
+    codes = centres ^ (1 << random.integers(0, 63, 30_000)) ^ (1 << random.integers(0, 63, 30_000)) ^ (1 << random.integers(0, 63, 30_000))
+    table = pa.table({"id": np.arange(30_000), "code": codes})
+    got = nearest_in_tile(table.take(np.arange(0, 30_000, 500)), table, 12).to_pydict()
+    want = []
+    for q in range(0, 30_000, 500):
+        distance = np.bitwise_count(codes ^ codes[q]).astype(int)
+        want += [(q, i, distance[i]) for i in np.argsort(distance, kind="stable") if i != q][:12]
+    assert list(zip(*got.values())) == want
+
+
 def test_sign_codes(spark):
     rows = [(1, [1.0, 2.0]), (2, [2.0, 4.0]), (3, [-1.0, -2.0]), (4, None), (5, [None, 1.0]), (6, [float("nan"), 1.0]), (7, [])]
     got = {r.id: r.code for r in spark.createDataFrame(rows, "id long, v array<float>").select("id", sign_code(F.col("v")).alias("code")).collect()}
